@@ -2,7 +2,7 @@
 
 from martkit.functions.dates import calendar_age, year_month
 from martkit.functions.draws import normal_draw, uint32_draw, uint64_decimal, uint64_draw, unit_draw, uuid4_text
-from martkit.functions.numbers import ratio_half_even, ratio_half_up
+from martkit.functions.numbers import ratio_half_even, ratio_half_up, scaled_half_even
 from martkit.functions.readable import readable_quantity, readable_size
 from martkit.functions.strings import list_items, trim_spaces
 
@@ -17,6 +17,7 @@ __all__ = [
     "uuid4_text",
     "ratio_half_even",
     "ratio_half_up",
+    "scaled_half_even",
     "readable_quantity",
     "readable_size",
     "list_items",

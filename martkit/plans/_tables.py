@@ -21,3 +21,22 @@ def fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
     """A new database name and a new folder for it under the session's checkpoint root."""
     name = f"{label}_{uuid.uuid4().hex[:10]}"
     return name, work_path(spark, name)
+
+
+def sort_columns(order):
+    """Columns for ``orderBy`` from ``(name, ascending)`` pairs."""
+    from pyspark.sql import functions as F
+
+    return [F.col(name).asc() if ascending else F.col(name).desc() for name, ascending in order]
+
+
+def store_and_return(df: DataFrame, name: str, order, database: str | None, mode: str, label: str) -> DataFrame:
+    """Store ``df`` as mart ``name`` (in a new database when none is given) and return it in mart order."""
+    from martkit.sources.tables import materialize_mart
+
+    spark = df.sparkSession
+    location = None
+    if database is None:
+        database, location = fresh_database(spark, label)
+    stored = materialize_mart(df, name, mode=mode, database=database, location=location)
+    return stored.orderBy(*sort_columns(order))
