@@ -21,21 +21,23 @@ _WIDE = "decimal(38,0)"
 def _readable(value: Column, base: int, units: tuple[str, ...]) -> Column:
     v = value.cast(_WIDE)
     magnitude = F.abs(v)
-    power = F.lit(1).cast(_WIDE)
-    unit = F.lit(units[0])
-    for i in range(1, len(units)):
-        power = F.when(magnitude >= F.lit(base**i).cast(_WIDE), F.lit(base**i).cast(_WIDE)).otherwise(power)
-        unit = F.when(magnitude >= F.lit(base**i).cast(_WIDE), F.lit(units[i])).otherwise(unit)
+    powers = F.array(*[F.lit(base**i).cast(_WIDE) for i in range(len(units))])
+    # 1-based position of the largest power not above the value (the first one for values below the base)
+    position = F.greatest(F.size(F.filter(powers, lambda p: p <= magnitude)), F.lit(1))
+    power = F.element_at(powers, position)
+    unit = F.element_at(F.array(*[F.lit(u) for u in units]), position)
     # hundredths of the unit, rounded half away from zero from the exact integers
     scaled = F.lit(200).cast(_WIDE) * magnitude + power
     twice = F.lit(2).cast(_WIDE) * power
     hundredths = ((scaled - F.pmod(scaled, twice)) / twice).cast("bigint")
     number = F.format_string(
-        "%s%d.%02d", F.when(v < 0, F.lit("-")).otherwise(F.lit("")), F.floor(hundredths / 100).cast("bigint"), F.pmod(hundredths, F.lit(100))
-    )
-    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-        F.when(unit == "", number).otherwise(F.concat(number, F.lit(" "), unit))
+        "%s%d.%02d",
+        F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
+        F.floor(hundredths / 100).cast("bigint"),
+        F.pmod(hundredths, F.lit(100)),
     )
+    text = F.when(unit == F.lit(""), number).otherwise(F.concat(number, F.lit(" "), unit))
+    return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 
 def readable_size(value: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import ratio_half_even, scaled_half_even
+from martkit.session import literal_rows
 from martkit.functions.readable import QUANTITY_UNITS, SIZE_UNITS, readable_quantity, readable_size
 
 FINISHED = "QueryFinish"
@@ -46,9 +47,13 @@ def query_run_summary(
     matches any character), then grouped. Patterns with no match still get a row, with null measures.
     """
     spark = log.sparkSession
-    patterns = [(p, q, f"{p}_{q}_%") for p in prefixes for q in labels]
-    tags = F.array(*[F.struct(F.lit(p).alias("prefix"), F.lit(q).alias("q"), F.lit(pat).alias("pattern")) for p, q, pat in patterns])
-    matched = F.filter(tags, lambda t: F.like(F.col("query_id"), t["pattern"]))
+    patterns = [(p, q, f"{p}_{q}_%") for p, q in ((p, q) for p in prefixes for q in labels)]
+    # one literal LIKE per pattern (compiled once), each giving the pattern's tag or null
+    tags = F.array(*[
+        F.when(F.col("query_id").like(pat), F.struct(F.lit(p).alias("prefix"), F.lit(q).alias("q")))
+        for p, q, pat in patterns
+    ])
+    matched = F.filter(tags, lambda t: t.isNotNull())
     any_match = None
     for _, _, pat in patterns:
         cond = F.col("query_id").like(pat)
@@ -65,15 +70,24 @@ def query_run_summary(
         F.sum(F.col("read_rows").cast(wide)).alias("rows"),
         F.sum(F.col("read_bytes").cast(wide)).alias("bytes"),
     )
-    wanted = spark.createDataFrame([(p, q) for p, q, _ in patterns], "prefix string, q string")
+    wanted = literal_rows(spark, ("prefix", "q"), [(p, q) for p, q, _ in patterns])
     joined = wanted.join(F.broadcast(sums), ["prefix", "q"], "left")
-    return joined.select(
+    # round first into columns, then format: the formatter reads its input several times
+    rounded = joined.select(
         "prefix",
         "q",
         ratio_half_even("ms", "n", 2).alias("avg_ms"),
-        readable_size(scaled_half_even("mem", "n", 0)).alias("avg_mem"),
-        readable_quantity(scaled_half_even("rows", "n", 0)).alias("avg_read_rows"),
-        readable_size(scaled_half_even("bytes", "n", 0)).alias("avg_read_bytes"),
+        scaled_half_even("mem", "n", 0).alias("mem0"),
+        scaled_half_even("rows", "n", 0).alias("rows0"),
+        scaled_half_even("bytes", "n", 0).alias("bytes0"),
+    )
+    return rounded.select(
+        "prefix",
+        "q",
+        "avg_ms",
+        readable_size("mem0").alias("avg_mem"),
+        readable_quantity("rows0").alias("avg_read_rows"),
+        readable_size("bytes0").alias("avg_read_bytes"),
     ).orderBy("prefix", "q")
 
 

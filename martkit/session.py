@@ -11,7 +11,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +66,25 @@ def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def literal_rows(spark: SparkSession, columns: "Sequence[str]", rows: "Sequence[Sequence[object]]", types: "Sequence[str] | None" = None):
+    """A small DataFrame of literal rows built inside the JVM (no Python worker, no RDD).
+
+    For parameter tables such as a list of names or patterns, whose size is fixed by the call.
+    """
+    from pyspark.sql import functions as F
+
+    if not rows:
+        schema = ", ".join(f"{c} {t}" for c, t in zip(columns, types or ["string"] * len(columns)))
+        return spark.createDataFrame([], schema)
+    structs = []
+    for row in rows:
+        fields = []
+        for i, (name, value) in enumerate(zip(columns, row)):
+            lit = F.lit(value)
+            if types is not None:
+                lit = lit.cast(types[i])
+            fields.append(lit.alias(name))
+        structs.append(F.struct(*fields))
+    return spark.range(1).select(F.inline(F.array(*structs)))
