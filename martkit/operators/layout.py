@@ -30,9 +30,14 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength())
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (scanned bytes scaled to the projected columns)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame (scanned bytes scaled to the projected columns).
+
+    None when Catalyst has no estimate (it then reports its default of about 8 EiB).
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    default = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    return None if size >= default or size >= 2**62 else size
 
 
 def file_count(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -40,8 +45,10 @@ def file_count(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
     return max(1, math.ceil(total_bytes / max(1, target_bytes)))
 
 
-def _sorted_by_range(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
-    return df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+def _sorted_by_range(df: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
+    """Range-shuffle into ``files`` slices (Spark's shuffle-partition setting when None), each sorted."""
+    ranged = df.repartitionByRange(int(files), *keys) if files else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def write_month_partitioned(
@@ -61,7 +68,8 @@ def write_month_partitioned(
     spark = df.sparkSession
     out = df.withColumn(month_col, year_month(time_col))
     keys = [month_col, *sort_by]
-    files = file_count(estimated_bytes(df), target_bytes)
+    estimate = estimated_bytes(df)
+    files = file_count(estimate, target_bytes) if estimate is not None else None
     with session_conf(spark, WRITE_CONF):
         _sorted_by_range(out, keys, files).write.mode(mode).partitionBy(month_col).parquet(path)
     return spark.read.parquet(path)
