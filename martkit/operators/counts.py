@@ -41,3 +41,25 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT {i} AS pos, '{name}' AS \"table\", count(*)::BIGINT AS \"rows\" FROM {name}" for i, name in enumerate(RAW_TABLES)
 )
 TABLE_ROW_COUNTS_SQL = f'SELECT "table", "rows" FROM ({TABLE_ROW_COUNTS_SQL}) ORDER BY pos'
+
+
+def copy_missing_events(copies: DataFrame, label: str = "host", key: Sequence[str] = ("ts", "contractid", "userid")) -> DataFrame:
+    """``(host, rows_cnt, missing_events)``: per copy, how many event rows it lacks against the fullest copy.
+
+    For each event (same ``key``) the fullest copy holds it ``m`` times; a copy holding it ``c`` times
+    (0 when absent) lacks ``m - c``. Summed over events this is ``sum(m) - rows_cnt``, so the report needs
+    two aggregations (the total is a scalar subquery) and no pairing of copies with events: events are grouped by their full key, which
+    spreads even a contract holding a large share of all events over many groups.
+    """
+    per_copy = copies.groupBy(*key, label).agg(F.count(F.lit(1)).alias("c"))
+    full_rows = per_copy.groupBy(*key).agg(F.max("c").alias("m")).agg(F.sum("m")).scalar()
+    rows = copies.groupBy(label).agg(F.count(F.lit(1)).alias("rows_cnt"))
+    return rows.select(label, "rows_cnt", (full_rows - F.col("rows_cnt")).cast("bigint").alias("missing_events")).orderBy(label)
+
+
+COPY_MISSING_EVENTS_SQL = """
+WITH per_copy AS (SELECT ts, contractid, userid, host, count(*) AS c FROM contract_copies GROUP BY ALL),
+fullest AS (SELECT sum(m) AS full_rows FROM (SELECT max(c) AS m FROM per_copy GROUP BY ts, contractid, userid)),
+rows AS (SELECT host, count(*)::BIGINT AS rows_cnt FROM contract_copies GROUP BY host)
+SELECT host, rows_cnt, (full_rows - rows_cnt)::BIGINT AS missing_events FROM rows, fullest ORDER BY host
+"""

@@ -83,9 +83,9 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = []
     for name, path in layouts.items():
         persons = spark.read.parquet(path)
-        r1 = cohorts.cohort_counts_by_region(persons).agg(F.count(F.lit(1)).alias("q1_result_rows"))
-        r2 = cohorts.married_cohort_counts(persons).agg(F.count(F.lit(1)).alias("q2_result_rows"))
-        results.append(r1.crossJoin(r2).select(F.lit(name).alias("table"), "q1_result_rows", "q2_result_rows"))
+        r1 = cohorts.cohort_counts_by_region(persons).agg(F.count(F.lit(1))).scalar()
+        r2 = cohorts.married_cohort_counts(persons).agg(F.count(F.lit(1))).scalar()
+        results.append(spark.range(1).select(F.lit(name).alias("table"), r1.alias("q1_result_rows"), r2.alias("q2_result_rows")))
     result_rows = results[0]
     for part in results[1:]:
         result_rows = result_rows.unionByName(part)

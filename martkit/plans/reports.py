@@ -54,3 +54,8 @@ def query_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most ten rows of three catalogue staging columns."""
     return scan_table(spark, table_path(tables_dir, "title_staging"), columns=("show_id", "title", "country"), limit=10)
+
+
+def copy_missing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event rows each copy of the contract-event table lacks against the fullest copy."""
+    return counts.copy_missing_events(read_table(spark, tables_dir, "contract_copies"))

@@ -146,3 +146,13 @@ def test_copy_and_table_row_counts(spark):
     empty = copies.limit(0)
     got = [tuple(r) for r in counts.table_row_counts([("z", copies), ("a", empty)]).collect()]
     assert got == [("z", 3), ("a", 0)]
+
+
+def test_copy_missing_events_brute_force(spark):
+    """Made-up copies: replica_2 lags one event and holds one duplicate fewer."""
+    t = dt.datetime(2025, 12, 1)
+    events = [(t, 1, 10), (t, 1, 10), (t, 2, 11), (t, 3, 12)]
+    rows = [("replica_1",) + e for e in events] + [("replica_2",) + e for e in events[1:3]]
+    copies = spark.createDataFrame(rows, "host string, ts timestamp, contractid bigint, userid bigint")
+    got = [tuple(r) for r in counts.copy_missing_events(copies).collect()]
+    assert got == [("replica_1", 4, 0), ("replica_2", 2, 2)]
