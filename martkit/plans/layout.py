@@ -112,7 +112,7 @@ def table_storage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_storage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column codec, encodings, sizes and compression rate of the metric table."""
-    return storage.column_storage_report(spark, "metric_rows", table_path(tables_dir, "metric_rows"))
+    return storage.column_storage_report(spark, table_path(tables_dir, "metric_rows"), "metric_rows")
 
 
 def _rows_of(spark: SparkSession, tables_dir: str, name: str) -> int:

@@ -6,8 +6,10 @@ from martkit.streaming.ingest import (
     drain_batched,
     drain_direct,
     read_arrivals,
-    start_batched_ingest,
     start_direct_ingest,
+    stamp_rows,
+    stream_append,
+    stream_append_batched,
 )
 
 __all__ = [
@@ -16,6 +18,8 @@ __all__ = [
     "drain_batched",
     "drain_direct",
     "read_arrivals",
-    "start_batched_ingest",
     "start_direct_ingest",
+    "stamp_rows",
+    "stream_append",
+    "stream_append_batched",
 ]

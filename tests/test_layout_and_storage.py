@@ -99,7 +99,7 @@ def test_storage_report_agrees_with_pyarrow(spark, scratch, person_table):
 
 
 def test_column_report_and_savings(spark, scratch, person_table):
-    cols = {r.name: r for r in storage.column_storage_report(spark, "p", person_table).collect()}
+    cols = {r.name: r for r in storage.column_storage_report(spark, person_table, "p").collect()}
     assert set(cols) == {"id", "region", "date_birth", "gender", "is_marital", "dt_create"}
     assert cols["region"].type == "BYTE_ARRAY" and cols["region"].position == 1
     assert cols["region"].encodings == sorted(set(cols["region"].encodings))
