@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All are built from ``pyspark.sql.functions`` and stay JVM-side."""
 
-from martkit.functions.dates import calendar_age, year_month
+from martkit.functions.dates import calendar_age, utc_wall_clock, year_month
 from martkit.functions.draws import normal_draw, uint32_draw, uint64_decimal, uint64_draw, unit_draw, uuid4_text
 from martkit.functions.numbers import ratio_half_even, ratio_half_up, scaled_half_even
 from martkit.functions.readable import readable_quantity, readable_size
@@ -8,6 +8,7 @@ from martkit.functions.strings import list_items, trim_spaces
 
 __all__ = [
     "calendar_age",
+    "utc_wall_clock",
     "year_month",
     "normal_draw",
     "uint32_draw",
