@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numbers import ratio_half_even, scaled_half_even
 from martkit.session import literal_rows
-from martkit.functions.readable import QUANTITY_UNITS, SIZE_UNITS, readable_quantity, readable_size
+from martkit.functions.readable import readable_quantity, readable_quantity_sql, readable_size, readable_size_sql
 
 FINISHED = "QueryFinish"
 
@@ -47,7 +47,7 @@ def query_run_summary(
     matches any character), then grouped. Patterns with no match still get a row, with null measures.
     """
     spark = log.sparkSession
-    patterns = [(p, q, f"{p}_{q}_%") for p, q in ((p, q) for p in prefixes for q in labels)]
+    patterns = [(p, q, f"{p}_{q}_%") for p in prefixes for q in labels]
     # one literal LIKE per pattern (compiled once), each giving the pattern's tag or null
     tags = F.array(*[
         F.when(F.col("query_id").like(pat), F.struct(F.lit(p).alias("prefix"), F.lit(q).alias("q")))
@@ -91,23 +91,6 @@ def query_run_summary(
     ).orderBy("prefix", "q")
 
 
-def _readable_sql(expr: str, base: int, units: tuple[str, ...]) -> str:
-    """DuckDB text of the readable form of an integer expression (see ``martkit.functions.readable``)."""
-    power = "CASE " + " ".join(f"WHEN abs({expr}) >= {base**i} THEN {base**i}" for i in range(len(units) - 1, 0, -1)) + " ELSE 1 END"
-    unit = "CASE " + " ".join(f"WHEN abs({expr}) >= {base**i} THEN '{units[i]}'" for i in range(len(units) - 1, 0, -1)) + f" ELSE '{units[0]}' END"
-    hundredths = f"((200 * abs({expr})::HUGEINT + ({power})) // (2 * ({power})))"
-    number = f"(CASE WHEN {expr} < 0 THEN '-' ELSE '' END || ({hundredths} // 100)::VARCHAR || '.' || lpad(({hundredths} % 100)::VARCHAR, 2, '0'))"
-    return f"CASE WHEN {expr} IS NULL THEN NULL WHEN ({unit}) = '' THEN {number} ELSE {number} || ' ' || ({unit}) END"
-
-
-def readable_size_sql(expr: str) -> str:
-    return _readable_sql(expr, 1024, SIZE_UNITS)
-
-
-def readable_quantity_sql(expr: str) -> str:
-    return _readable_sql(expr, 1000, QUANTITY_UNITS)
-
-
 # Reference SQL (DuckDB) over the view query_log.
 RECENT_FINISHED_QUERIES_SQL = f"""
 SELECT event_time, query_duration_ms, {readable_size_sql('memory_usage')} AS mem,
