@@ -77,9 +77,7 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recompress_persons(spark, opt, codec)
     layouts = {"person_base": base, "person_opt": opt, "person_codec": codec}
     files = storage.list_data_files(spark, layouts)
-    sizes = storage.table_storage_report(spark, layouts).select("table", "files", "row_groups", "compressed_bytes", "rows")
-    q1 = storage.rows_read_estimate(files, _q1_predicate()).select("table", F.col("rows_read").alias("q1_rows_read"))
-    q2 = storage.rows_read_estimate(files, _q2_predicate()).select("table", F.col("rows_read").alias("q2_rows_read"))
+    measures = storage.rows_read_estimate(files, {"q1_rows_read": _q1_predicate(), "q2_rows_read": _q2_predicate()})
     results = []
     for name, path in layouts.items():
         persons = spark.read.parquet(path)
@@ -89,7 +87,7 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result_rows = results[0]
     for part in results[1:]:
         result_rows = result_rows.unionByName(part)
-    report = sizes.join(q1, "table").join(q2, "table").join(result_rows, "table")
+    report = measures.join(F.broadcast(result_rows), "table")
     return report.select(
         F.col("table").alias("layout"), "files", "row_groups", "rows", "compressed_bytes",
         readable_size("compressed_bytes").alias("compressed"),

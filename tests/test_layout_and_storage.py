@@ -116,10 +116,12 @@ def test_rows_read_estimate_drops_after_reclustering(spark, scratch, person_tabl
     dst = os.path.join(scratch, "opt")
     layout.recluster_table(spark, person_table, dst, ("region", "is_marital", "date_birth"), rows_per_group=256)
     files = storage.list_data_files(spark, {"base": person_table, "opt": dst})
-    est = {r.table: r for r in storage.rows_read_estimate(files, {"is_marital": ("in", ("1",)), "region": ("in", ("80",))}).collect()}
-    assert est["opt"].rows_read < est["base"].rows_read
+    pred = {"q2": {"is_marital": ("in", ("1",)), "region": ("in", ("80",))}}
+    est = {r.table: r for r in storage.rows_read_estimate(files, pred).collect()}
+    assert est["opt"].q2 < est["base"].q2 <= est["base"].rows == 6025
     truth = spark.read.parquet(dst).where((F.col("region") == "80") & (F.col("is_marital") == 1)).count()
-    assert est["opt"].rows_read >= truth
+    assert est["opt"].q2 >= truth
+    assert est["opt"].row_groups == sum(pq.ParquetFile(f).metadata.num_row_groups for f in _files(dst))
 
 
 def test_month_partitioned_write_and_compaction(spark, scratch):
