@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,15 @@ def copy_row_counts(copies: DataFrame, label: str = "host") -> DataFrame:
     return copies.groupBy(label).agg(F.count(F.lit(1)).alias("rows_cnt")).orderBy(label)
 
 
+def labelled_row_counts(copies: Mapping[str, DataFrame], label: str = "host") -> DataFrame:
+    """``(host, rows_cnt)`` for copies of one table stored apart (a path or table per copy), in label order."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows_cnt")).select(F.lit(name).alias(label), "rows_cnt") for name, df in copies.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.orderBy(label)
+
+
 def table_row_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """``(table, rows)`` for named tables in the order given; an empty table gives 0.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators import cohorts, counts, logs, metrics
+from martkit.operators import arrivals, cohorts, counts, logs, metrics
 from martkit.plans._tables import read_table, table_path
 from martkit.sources.tables import scan_table
 
@@ -59,3 +59,8 @@ def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copy_missing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event rows each copy of the contract-event table lacks against the fullest copy."""
     return counts.copy_missing_events(read_table(spark, tables_dir, "contract_copies"))
+
+
+def redelivered_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert batches of the ingest table that repeat rows an earlier batch delivered."""
+    return arrivals.redelivered_batches(read_table(spark, tables_dir, "ingest_rows"))

@@ -156,3 +156,20 @@ def test_copy_missing_events_brute_force(spark):
     copies = spark.createDataFrame(rows, "host string, ts timestamp, contractid bigint, userid bigint")
     got = [tuple(r) for r in counts.copy_missing_events(copies).collect()]
     assert got == [("replica_1", 4, 0), ("replica_2", 2, 2)]
+
+
+def test_redelivered_batches_brute_force(spark):
+    """Made-up batches: batch 3 repeats two rows of batch 1 and one of batch 2; batch 4 is new."""
+    from martkit.operators.arrivals import redelivered_batches
+
+    rows = [(1, "a"), (1, "b"), (2, "c"), (3, "a"), (3, "b"), (3, "c"), (3, "d"), (4, "e"), (5, None), (6, None)]
+    df = spark.createDataFrame(rows, "batch_id bigint, v string")
+    got = [tuple(r) for r in redelivered_batches(df).collect()]
+    assert got == [(3, 4, 3, 1), (6, 1, 1, 5)]
+
+
+def test_copies_stored_apart(spark):
+    a = spark.createDataFrame([(1,), (2,)], "k int")
+    b = spark.createDataFrame([(1,)], "k int")
+    got = [tuple(r) for r in counts.labelled_row_counts({"replica_2": b, "replica_1": a}).collect()]
+    assert got == [("replica_1", 2), ("replica_2", 1)]
