@@ -1,7 +1,8 @@
 """Table layout: month partitions, re-sorting, compaction and recompression of Parquet tables.
 
-Every rewrite reads the source and writes a **new** path (rewriting a table in place would delete the
-files being read). Sorting uses a range shuffle, so each output file covers its own slice of the sort key
+Every rewrite reads the source and writes a **new** path: rewriting a table in place would delete the
+files being read, so a target equal to or inside the source is refused, and an existing target is
+never replaced. Sorting uses a range shuffle, so each output file covers its own slice of the sort key
 and row-group statistics let filters on that key skip data. Timestamps are written as
 ``TIMESTAMP_MICROS`` so that their statistics are usable too.
 """
@@ -58,12 +59,13 @@ def write_month_partitioned(
     sort_by: Sequence[str],
     month_col: str = "month",
     target_bytes: int = TARGET_FILE_BYTES,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write ``df`` partitioned by ``yyyyMM`` of ``time_col``, each partition's files sorted by ``sort_by``.
 
     Rows are range-partitioned on ``(month, *sort_by)``: a month's rows form contiguous, non-overlapping
-    files. Returns the written table.
+    files. By default the target must not exist yet (``mode`` takes Spark's save modes). Returns the
+    written table.
     """
     spark = df.sparkSession
     out = df.withColumn(month_col, year_month(time_col))
@@ -94,7 +96,7 @@ def recluster_table(
     with session_conf(spark, WRITE_CONF):
         (
             _sorted_by_range(df, sort_by, files)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .option("parquet.block.row.count.limit", str(int(rows_per_group)))
             .parquet(dst)
         )
@@ -134,7 +136,7 @@ def recompress_table(
         options["parquet.block.row.count.limit"] = str(int(rows_per_group))
     files = file_count(folder_bytes(spark, src), target_bytes)
     with session_conf(spark, WRITE_CONF):
-        _sorted_by_range(df, sort_by, files).write.mode("overwrite").options(**options).parquet(dst)
+        _sorted_by_range(df, sort_by, files).write.mode("errorifexists").options(**options).parquet(dst)
     return spark.read.parquet(dst)
 
 
@@ -174,11 +176,11 @@ def compact_table(
         slices.append(_sorted_by_range(part, sort_by, files))
     if not slices:
         with session_conf(spark, WRITE_CONF):
-            df.limit(0).write.mode("overwrite").partitionBy(partition_col).parquet(dst)
+            df.limit(0).write.mode("errorifexists").partitionBy(partition_col).parquet(dst)
         return spark.read.parquet(dst)
     merged = slices[0]
     for part in slices[1:]:
         merged = merged.unionByName(part)
     with session_conf(spark, WRITE_CONF):
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(dst)
+        merged.write.mode("errorifexists").partitionBy(partition_col).parquet(dst)
     return spark.read.parquet(dst)

@@ -185,3 +185,12 @@ def test_overwrite_refuses_its_own_input_and_append_fills_defaults(spark, scratc
     assert sorted((r.k, r.made) for r in out.collect()) == [(1, dt.datetime(2020, 1, 1)), (2, stamp), (2, stamp)]
     assert before <= set(_files(path))
     assert dict(out.dtypes)["k"] == "bigint"
+
+
+def test_rewrites_never_replace_an_existing_target(spark, scratch, person_table):
+    dst = os.path.join(scratch, "taken")
+    spark.createDataFrame([(1,)], "k int").write.parquet(dst)
+    before = _files(dst)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        layout.recluster_table(spark, person_table, dst, ("region",))
+    assert _files(dst) == before and spark.read.parquet(dst).count() == 1
