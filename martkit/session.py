@@ -68,7 +68,7 @@ def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
-def literal_rows(spark: SparkSession, columns: "Sequence[str]", rows: "Sequence[Sequence[object]]", types: "Sequence[str] | None" = None):
+def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[object]], types: Sequence[str] | None = None):
     """A small DataFrame of literal rows built inside the JVM (no Python worker, no RDD).
 
     For parameter tables such as a list of names or patterns, whose size is fixed by the call.
