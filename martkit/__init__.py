@@ -2,7 +2,7 @@
 
 Every public function takes and returns Spark DataFrames (or writes tables with Spark's writers), so the
 work runs on the cluster: scans push filters and columns down to Parquet, aggregations combine map-side,
-and nothing is collected to the driver except small metadata such as per-partition file counts.
+and nothing is collected to Spark's driver except small metadata such as per-partition file counts.
 
 Subpackages:
 
