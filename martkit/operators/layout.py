@@ -20,6 +20,8 @@ from martkit.session import session_conf
 from martkit.sources._paths import refuse_overlap
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# The folder name Spark gives the partition of rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
@@ -172,7 +174,10 @@ def compact_table(
     slices = []
     for value in sorted(sizes):
         files = file_count(sizes[value], target_bytes)
-        part = df.where(F.col(partition_col) == F.lit(value).cast(dtype))
+        if value == NULL_PARTITION:
+            part = df.where(F.col(partition_col).isNull())
+        else:
+            part = df.where(F.col(partition_col) == F.lit(value).cast(dtype))
         slices.append(_sorted_by_range(part, sort_by, files))
     if not slices:
         with session_conf(spark, WRITE_CONF):

@@ -106,7 +106,7 @@ def monthly_summary_with_avg(prices: DataFrame) -> DataFrame:
         F.count("close").alias("close_cnt"),
     )
     by_name = Window.partitionBy("name")
-    overall = F.sum("close_sum").over(by_name) / F.sum("close_cnt").over(by_name)
+    overall = F.try_divide(F.sum("close_sum").over(by_name), F.sum("close_cnt").over(by_name).cast("double"))
     return (
         monthly.withColumn("overall_avg_close", overall)
         .select("name", "month", "days_cnt", "avg_close", "total_volume", "overall_avg_close")

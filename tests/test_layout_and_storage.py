@@ -194,3 +194,12 @@ def test_rewrites_never_replace_an_existing_target(spark, scratch, person_table)
     with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
         layout.recluster_table(spark, person_table, dst, ("region",))
     assert _files(dst) == before and spark.read.parquet(dst).count() == 1
+
+
+def test_compaction_keeps_a_null_partition(spark, scratch):
+    rows = [(i, None if i % 4 == 0 else 202500 + i % 3) for i in range(40)]
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame(rows, "k bigint, month int").repartition(5).write.partitionBy("month").parquet(src)
+    out = layout.compact_table(spark, src, os.path.join(scratch, "dst"), ("k",))
+    assert _same_rows(out, spark.read.parquet(src))
+    assert out.where(F.col("month").isNull()).count() == 10

@@ -104,3 +104,22 @@ def test_price_csv_header_and_bad_fields(spark, scratch):
         (dt.date(2013, 2, 8), 1.5, 2.0, 1.0, 1.75, 100, "AAL"),
         (dt.date(2013, 2, 11), None, 2.0, 1.0, None, None, "AAL"),
     ]
+
+
+def test_csv_round_trip_of_random_fields(spark, scratch):
+    rng = random.Random(11)
+    alphabet = ["a", "Z", " ", ",", '"', "\\", "é", "ß", "中", "'", ";", "\t"]
+    rows = [tuple("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3)) for _ in range(400)]
+    rows.append(("tail\\", '"', "\\\\"))
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+
+    def field(v: str) -> str:
+        return '"' + v.replace("\\", "\\\\").replace('"', '\\"') + '"'
+
+    # made-up export: every field quoted, backslash and quote escaped with a backslash
+    with open(os.path.join(folder, "part-1.csv"), "w", encoding="utf-8") as f:
+        for r in rows:
+            f.write(",".join(field(v) for v in r) + "\n")
+    got = [tuple(r) for r in scan_csv_staging(spark, folder, ("a", "b", "c")).collect()]
+    assert sorted(got) == sorted(rows)
