@@ -33,16 +33,6 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength())
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame (scanned bytes scaled to the projected columns).
-
-    None when Catalyst has no estimate (it then reports its default of about 8 EiB).
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    default = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
-    return None if size >= default or size >= 2**62 else size
-
-
 def file_count(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Files needed to hold ``total_bytes`` at ``target_bytes`` each: rounded up, at least one."""
     return max(1, math.ceil(total_bytes / max(1, target_bytes)))
@@ -60,20 +50,19 @@ def write_month_partitioned(
     time_col: str,
     sort_by: Sequence[str],
     month_col: str = "month",
-    target_bytes: int = TARGET_FILE_BYTES,
+    files: int | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Write ``df`` partitioned by ``yyyyMM`` of ``time_col``, each partition's files sorted by ``sort_by``.
 
     Rows are range-partitioned on ``(month, *sort_by)``: a month's rows form contiguous, non-overlapping
-    files. By default the target must not exist yet (``mode`` takes Spark's save modes). Returns the
-    written table.
+    files. The number of slices is left to adaptive execution, which coalesces the range shuffle to its
+    advisory partition size; pass ``files`` to fix it. By default the target must not exist yet
+    (``mode`` takes Spark's save modes). Returns the written table.
     """
     spark = df.sparkSession
     out = df.withColumn(month_col, year_month(time_col))
     keys = [month_col, *sort_by]
-    estimate = estimated_bytes(df)
-    files = file_count(estimate, target_bytes) if estimate is not None else None
     with session_conf(spark, WRITE_CONF):
         _sorted_by_range(out, keys, files).write.mode(mode).partitionBy(month_col).parquet(path)
     return spark.read.parquet(path)

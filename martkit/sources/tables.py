@@ -4,37 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.sources._paths import is_same_or_inside
+from martkit.sources._paths import qualified
 
 MART_MODES = ("if_absent", "replace", "schema_only")
 
 
-def _input_roots(df: DataFrame) -> list[str]:
-    """Root paths of the file relations a DataFrame reads, taken from its analysed plan (no file listing)."""
-    roots: list[str] = []
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while leaves.hasNext():
-        leaf = leaves.next()
-        if leaf.getClass().getSimpleName() != "LogicalRelation":
-            continue
-        relation = leaf.relation()
-        if relation.getClass().getSimpleName() != "HadoopFsRelation":
-            continue
-        paths = relation.location().rootPaths().iterator()
-        while paths.hasNext():
-            roots.append(str(paths.next().toString()))
-    return roots
+def _uri_parts(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and decoded path of a URI, so that ``file:/a`` and ``file:///a`` compare equal."""
+    parsed = urlparse(uri)
+    return parsed.scheme, parsed.netloc, unquote(parsed.path).rstrip("/")
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the DataFrame reads ``path`` or anything inside it, or reads a folder that contains it."""
-    spark = df.sparkSession
-    return any(is_same_or_inside(spark, root, path) or is_same_or_inside(spark, path, root) for root in _input_roots(df))
+    """True when the DataFrame reads a file at or below ``path`` (from its own list of input files)."""
+    scheme, netloc, target = _uri_parts(qualified(df.sparkSession, path))
+    for uri in df.inputFiles():
+        s, n, p = _uri_parts(uri)
+        if (s, n) == (scheme, netloc) and (p == target or p.startswith(target + "/")):
+            return True
+    return False
 
 
 def scan_table(
