@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators._ordering import sort_bounded
+
 # The benchmark cohort: born in January 2000 in four regions (query one) and married in region 80 (query two).
 COHORT_BIRTH_RANGE = (dt.date(2000, 1, 1), dt.date(2000, 1, 31))
 COHORT_REGIONS = ("20", "25", "43", "59")
@@ -62,25 +64,20 @@ def cohort_counts_by_region(
     regions: Sequence[str] = COHORT_REGIONS,
 ) -> DataFrame:
     """``(region, cnt_male, cnt_female)`` for the cohort, one row per region that has any row in range."""
-    return (
+    counts = (
         filter_cohort(persons, born_between=born_between, regions=regions)
         .groupBy("region")
         .agg(*_band_counts(as_of))
-        .orderBy("region")
     )
+    return sort_bounded(counts, "region")
 
 
 def married_cohort_counts(
     persons: DataFrame, as_of: dt.date | str = BENCHMARK_AS_OF, regions: Sequence[str] = MARRIED_REGIONS
 ) -> DataFrame:
     """``(cnt_male, cnt_female)`` of married persons per region, without the region; no match gives no row."""
-    return (
-        filter_cohort(persons, regions=regions, is_marital=1)
-        .groupBy("region")
-        .agg(*_band_counts(as_of))
-        .orderBy("region")
-        .drop("region")
-    )
+    counts = filter_cohort(persons, regions=regions, is_marital=1).groupBy("region").agg(*_band_counts(as_of))
+    return sort_bounded(counts, "region").drop("region")
 
 
 # Reference SQL (DuckDB) over the view person_rows.

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators._ordering import sort_bounded
+
 
 def copy_row_counts(copies: DataFrame, label: str = "host") -> DataFrame:
     """``(host, rows_cnt)`` for each copy label, in label order, to reveal a copy that lags. No repair."""
@@ -34,7 +36,7 @@ def table_row_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.orderBy("pos").select("table", "rows")
+    return sort_bounded(out, "pos").select("table", "rows")
 
 
 # The eight raw tables, in load order.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import ratio_half_even, scaled_half_even
-from martkit.session import literal_rows
 from martkit.functions.readable import readable_quantity, readable_quantity_sql, readable_size, readable_size_sql
+from martkit.operators._ordering import sort_bounded
+from martkit.session import literal_rows
 
 FINISHED = "QueryFinish"
 
@@ -81,14 +82,15 @@ def query_run_summary(
         scaled_half_even("rows", "n", 0).alias("rows0"),
         scaled_half_even("bytes", "n", 0).alias("bytes0"),
     )
-    return rounded.select(
+    formatted = rounded.select(
         "prefix",
         "q",
         "avg_ms",
         readable_size("mem0").alias("avg_mem"),
         readable_quantity("rows0").alias("avg_read_rows"),
         readable_size("bytes0").alias("avg_read_bytes"),
-    ).orderBy("prefix", "q")
+    )
+    return sort_bounded(formatted, "prefix", "q")
 
 
 # Reference SQL (DuckDB) over the view query_log.
