@@ -47,3 +47,21 @@ def test_month_filter_prunes_partitions(spark, scratch):
     text = plan_text(stored.where(F.col("month") == 202511))
     assert "PartitionFilters: [isnotnull(month" in text and "(month#" in text
     assert stored.where(F.col("month") == 202511).count() == 10
+
+
+def test_month_partitioned_timestamps_carry_statistics(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = [(i, dt.datetime(2025, 11, 1) + dt.timedelta(minutes=i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp")
+    path = os.path.join(scratch, "m")
+    stored = write_month_partitioned(df, path, "ts", ("ts",))
+    meta = pq.ParquetFile(glob.glob(os.path.join(path, "month=*", "*.parquet"))[0]).metadata
+    names = [meta.schema.column(i).path for i in range(meta.num_columns)]
+    column = meta.schema.column(names.index("ts"))
+    assert column.physical_type == "INT64" and column.logical_type.type == "TIMESTAMP"
+    assert meta.row_group(0).column(names.index("ts")).statistics.has_min_max
+    text = plan_text(stored.where(F.col("ts") < F.lit(dt.datetime(2025, 11, 1, 1))))
+    assert "LessThan(ts," in text
