@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import prices as P
-from martkit.plans._tables import read_table, store_and_return
+from martkit.plans._tables import read_table, store_and_return, store_marts_together
 from martkit.sources.csv import scan_price_csv
-from martkit.sources.tables import materialize_mart, overwrite_table
+from martkit.sources.tables import overwrite_table
 
 # The six stored price marts with their presentation order, as (column, ascending) pairs.
 PRICE_MARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[tuple[str, bool], ...]]] = {
@@ -31,14 +31,8 @@ def load_price_history(spark: SparkSession, csv_dir: str, target: str) -> DataFr
 def refresh_price_marts(spark: SparkSession, csv_dir: str, prices_path: str, database: str, location: str | None = None) -> DataFrame:
     """Reload the price table and rebuild the six price marts in replace mode; report ``(mart, rows_cnt)``."""
     prices = load_price_history(spark, csv_dir, prices_path)
-    counts = []
-    for name, (build, _order) in PRICE_MARTS.items():
-        stored = materialize_mart(build(prices), name, mode="replace", database=database, location=location)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows_cnt")).select(F.lit(name).alias("mart"), "rows_cnt"))
-    report = counts[0]
-    for part in counts[1:]:
-        report = report.unionByName(part)
-    return report.orderBy("mart")
+    builds = {name: build for name, (build, _order) in PRICE_MARTS.items()}
+    return store_marts_together(builds, prices, database, location, mode="replace")
 
 
 def _job(spark: SparkSession, tables_dir: str, name: str, database: str | None, mode: str) -> DataFrame:
