@@ -60,7 +60,7 @@ def _q1_predicate() -> dict:
 
 
 def _q2_predicate() -> dict:
-    return {"is_marital": ("in", ("1",)), "region": ("in", cohorts.MARRIED_REGIONS)}
+    return {"is_marital": ("in", (1,)), "region": ("in", cohorts.MARRIED_REGIONS)}
 
 
 def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -203,3 +203,12 @@ def test_compaction_keeps_a_null_partition(spark, scratch):
     out = layout.compact_table(spark, src, os.path.join(scratch, "dst"), ("k",))
     assert _same_rows(out, spark.read.parquet(src))
     assert out.where(F.col("month").isNull()).count() == 10
+
+
+def test_skipping_estimate_compares_numbers_as_numbers(spark, scratch):
+    rows = [(i,) for i in range(1, 2001)]
+    path = os.path.join(scratch, "n")
+    spark.createDataFrame(rows, "k bigint").repartitionByRange(4, "k").write.option("parquet.block.row.count.limit", "100").parquet(path)
+    files = storage.list_data_files(spark, {"t": path})
+    est = storage.rows_read_estimate(files, {"nine": {"k": ("between", 9, 9)}, "wide": {"k": ("between", 150, 1049)}}).first()
+    assert est.nine == 100 and est.wide == 1000
