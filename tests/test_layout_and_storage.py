@@ -211,4 +211,17 @@ def test_skipping_estimate_compares_numbers_as_numbers(spark, scratch):
     spark.createDataFrame(rows, "k bigint").repartitionByRange(4, "k").write.option("parquet.block.row.count.limit", "100").parquet(path)
     files = storage.list_data_files(spark, {"t": path})
     est = storage.rows_read_estimate(files, {"nine": {"k": ("between", 9, 9)}, "wide": {"k": ("between", 150, 1049)}}).first()
-    assert est.nine == 100 and est.wide == 1000
+
+    def brute(lo, hi):
+        total = 0
+        for f in _files(path):
+            meta = pq.ParquetFile(f).metadata
+            for g in range(meta.num_row_groups):
+                st = meta.row_group(g).column(0).statistics
+                if st.min <= hi and lo <= st.max:
+                    total += meta.row_group(g).num_rows
+        return total
+
+    # as text, '9' would sort above '1049' and the narrow range would match nothing
+    assert est.nine == brute(9, 9) > 0
+    assert est.wide == brute(150, 1049) >= 900
