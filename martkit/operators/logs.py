@@ -54,14 +54,14 @@ def query_run_summary(
         F.when(F.col("query_id").like(pat), F.struct(F.lit(p).alias("prefix"), F.lit(q).alias("q")))
         for p, q, pat in patterns
     ])
-    matched = F.filter(tags, lambda t: t.isNotNull())
     any_match = None
     for _, _, pat in patterns:
         cond = F.col("query_id").like(pat)
         any_match = cond if any_match is None else (any_match | cond)
     tagged = (
         log.where((F.col("type") == F.lit(FINISHED)) & any_match)
-        .select("query_duration_ms", "memory_usage", "read_rows", "read_bytes", F.explode(matched).alias("tag"))
+        .select("query_duration_ms", "memory_usage", "read_rows", "read_bytes", F.explode(tags).alias("tag"))
+        .where(F.col("tag").isNotNull())
     )
     wide = "decimal(38,0)"
     sums = tagged.groupBy(F.col("tag.prefix").alias("prefix"), F.col("tag.q").alias("q")).agg(
