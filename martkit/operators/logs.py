@@ -39,6 +39,23 @@ def recent_finished_queries(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+# Log row types of queries that failed, before or while running.
+FAILED = ("ExceptionBeforeStart", "ExceptionWhileProcessing")
+
+
+def recent_failed_queries(log: DataFrame, k: int = 20) -> DataFrame:
+    """The newest ``k`` failed queries (either failure type), ties by query_id, with their type and text.
+
+    A top-k like the finished-queries report: each task keeps its best ``k`` before one final merge.
+    """
+    latest = (
+        log.where(F.col("type").isin(list(FAILED)))
+        .orderBy(F.col("event_time").desc(), F.col("query_id").asc())
+        .limit(int(k))
+    )
+    return latest.select("event_time", "type", "query_id", "query_duration_ms", "query")
+
+
 def query_run_summary(
     log: DataFrame, prefixes: Sequence[str] = RUN_PREFIXES, labels: Sequence[str] = RUN_LABELS
 ) -> DataFrame:
@@ -101,6 +118,13 @@ FROM query_log WHERE type = 'QueryFinish' ORDER BY event_time DESC, query_id LIM
 """
 
 
+RECENT_FAILED_QUERIES_SQL = """
+SELECT event_time, type, query_id, query_duration_ms, query
+FROM query_log WHERE type IN ('ExceptionBeforeStart', 'ExceptionWhileProcessing')
+ORDER BY event_time DESC, query_id LIMIT 20
+"""
+
+
 def _half_even_sql(s: str, n: str, scale: int) -> str:
     """DuckDB text of s / n rounded half to even at ``scale`` decimals, as an integer of that scale."""
     unit = 10**scale

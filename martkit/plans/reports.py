@@ -46,6 +46,11 @@ def recent_finished_queries_job(spark: SparkSession, tables_dir: str) -> DataFra
     return logs.recent_finished_queries(read_table(spark, tables_dir, "query_log"))
 
 
+def recent_failed_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 newest failed queries of the query log."""
+    return logs.recent_failed_queries(read_table(spark, tables_dir, "query_log"))
+
+
 def query_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean measures of the benchmark runs in the query log, per layout and query."""
     return logs.query_run_summary(read_table(spark, tables_dir, "query_log"))

@@ -173,3 +173,14 @@ def test_copies_stored_apart(spark):
     b = spark.createDataFrame([(1,)], "k int")
     got = [tuple(r) for r in counts.labelled_row_counts({"replica_2": b, "replica_1": a}).collect()]
     assert got == [("replica_1", 2), ("replica_2", 1)]
+
+
+def test_recent_failed_queries_takes_both_failure_types(spark):
+    t = dt.datetime(2025, 12, 14, 19, 0, 0)
+    rows = [
+        (t, "a", "ExceptionBeforeStart", 0, 0, 0, 0, "SELECT bad"),
+        (t + dt.timedelta(seconds=1), "b", "ExceptionWhileProcessing", 3, 1, 1, 1, "SELECT slow"),
+        (t + dt.timedelta(seconds=2), "c", "QueryFinish", 1, 1, 1, 1, "SELECT ok"),
+    ]
+    got = [(r.query_id, r.type) for r in logs.recent_failed_queries(log_rows(spark, rows), k=5).collect()]
+    assert got == [("b", "ExceptionWhileProcessing"), ("a", "ExceptionBeforeStart")]
