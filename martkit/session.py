@@ -36,20 +36,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``, or what ``setCheckpointDir`` named.
 
     A fresh local folder is made only for a local session that names none; a cluster session must name
     a shared folder, since executors on other machines could not see a local one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on the cluster's shared file system")
-        root = tempfile.mkdtemp(prefix="martkit-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
