@@ -21,8 +21,8 @@ from martkit.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Entries under one value of a segment beyond which its fingerprints are linked through shared neighbours.
-CROWDED = 4096
+#: Fingerprints with one value of a segment beyond which they are linked through shared neighbours.
+CROWDED = 1024
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,7 +68,7 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: in
     """Links ``(a, b)`` that connect all distinct ``fingerprint`` values at most ``max_distance`` (even) bits apart.
 
     Each pair is found under one value of one segment and returned once. Where more than ``crowded``
-    fingerprints are filed under one value, their pairs would outnumber them by far; such fingerprints are
+    fingerprints have the same value, their pairs would outnumber them by far; what is filed there is
     linked instead to the smallest one with which they share a neighbour at half the distance, which joins
     the same fingerprints into the same groups with links in proportion to the fingerprints.
     """
@@ -82,10 +82,10 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: in
     filed = (
         prints.select("fingerprint").distinct().select("fingerprint", F.explode(places).alias("at"))
         .select("fingerprint", "at.segment", "at.flip", F.expr("(shiftrightunsigned(fingerprint, at.low) & at.mask) ^ at.flip_mask").alias("value"))
-        .repartition("segment", "value")
     )
-    full = filed.groupBy("segment", "value").count().where(F.col("count") > crowded).select("segment", "value")
-    rest = filed.join(full, ["segment", "value"], "left_anti")
+    full = filed.where("flip = 0").groupBy("segment", "value").count().where(F.col("count") > crowded).select("segment", "value")
+    any_full = not full.isEmpty()
+    rest = filed.join(full, ["segment", "value"], "left_anti") if any_full else filed
     a = rest.select("segment", "value", F.col("fingerprint").alias("a"), F.col("flip").alias("flip_a"))
     b = rest.select("segment", "value", F.col("fingerprint").alias("b"), F.col("flip").alias("flip_b"))
     differing = F.col("a").bitwiseXOR(F.col("b"))
@@ -96,6 +96,8 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: in
             here &= F.bit_count(differing.bitwiseAND(F.lit(_signed((1 << bits) - 1 << low)))) > earlier_reach
         once |= (a["segment"] == n) & here
     pairs = a.join(b, (a["segment"] == b["segment"]) & (a["value"] == b["value"]) & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance) & once)
+    if not any_full:
+        return pairs.select("a", "b")
     return pairs.select("a", "b").union(_shared_neighbours(filed.join(full, ["segment", "value"], "left_semi").select("fingerprint").distinct(), max_distance // 2))
 
 
