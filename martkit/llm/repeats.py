@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martkit.llm._common import read_table
 
 LENGTH = 50
-SUBSTRING = 16
+SUBSTRING = 20
 BLOCK_BYTES = 4 << 20
 #: Blocks that hold a key beyond which its passages are gathered one by one, each under a key of its own.
 CROWDED = 2000
@@ -104,38 +104,49 @@ def _read(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(value, dtype=kind) for value in column.to_pylist()]
 
 
+def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each suffix in sorted order, and each suffix's place in it, by doubling the length compared."""
+    size, step = len(symbols), 7  # so many symbols of nine bits fit into one number
+    padded = np.concatenate([symbols, np.zeros(step, dtype=np.int64)])
+    key = np.zeros(size, dtype=np.int64)
+    for n in range(step):
+        key = key << 9 | padded[n : n + size]
+    while True:
+        order = np.argsort(key)
+        in_order = key[order]
+        rank = np.empty(size, dtype=np.int64)
+        rank[order] = np.concatenate([[0], np.cumsum(in_order[1:] != in_order[:-1])])
+        if rank[order[-1]] == size - 1:
+            return order, rank
+        key = rank << 32
+        key[:-step] |= rank[step:] + 1
+        step *= 2
+
+
 def equal_passages(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     """For each passage of each text in turn, the smallest owner of a text that holds it."""
     lengths = np.array([len(text) for text in texts])
     stops = np.cumsum(lengths + 1) - 1
-    # Every text ends in a symbol of its own, below all bytes, so no common prefix reaches past an end.
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + len(texts)
-    symbols[stops] = np.arange(len(texts))
-    size, rank, step = len(symbols), symbols, 1
-    while True:  # order suffixes by ever longer prefixes
-        following = np.zeros(size, dtype=np.int64)
-        following[:-step] = rank[step:] + 1
-        key = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(size, dtype=np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(key[order[1:]] != key[order[:-1]])])
-        step *= 2
-        if rank[order[-1]] == size - 1 or step >= size:
-            break
-    transform = symbols[order - 1]
+    symbols = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + 1
+    symbols[stops] = 0  # below all bytes, so that no passage is found across two texts
+    order, rank = _suffix_order(symbols)
+    transform = symbols[order - 1].astype(np.uint16)
     # Row i of the suffix order is the suffix at row back[i], with one symbol more in front.
-    back = np.argsort(transform, kind="stable")
+    back = np.argsort(transform, kind="stable").astype(np.int32)
     first = transform[back]
     border = np.concatenate([[True], first[1:] != first[:-1]])  # common prefix with the row before shorter than the level
+    open_ = np.flatnonzero(~border).astype(np.int32)
+    here, before = back[open_], back[open_ - 1]
     for _ in range(LENGTH - 1):
-        borders, open_ = np.cumsum(border), np.flatnonzero(~border)
-        parted = open_[borders[back[open_]] > borders[back[open_ - 1]]]
-        if not len(parted):
+        borders = np.cumsum(border, dtype=np.int32)
+        parted = borders[here] > borders[before]
+        if not parted.any():
             break
-        border[parted] = True
+        border[open_[parted]] = True
+        open_, here, before = open_[~parted], here[~parted], before[~parted]
     owner = np.repeat(owners, lengths + 1)
     smallest = np.minimum.reduceat(owner[order], np.flatnonzero(border))[np.cumsum(border) - 1]
-    begins = np.arange(size) <= np.repeat(stops, lengths + 1) - LENGTH
+    begins = np.arange(len(symbols)) <= np.repeat(stops, lengths + 1) - LENGTH
     return smallest[rank][begins]
 
 
@@ -170,14 +181,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def keys_shared(key: tuple, table: pa.Table) -> pa.Table:
         """For each block: which of its keys another document has too, and which of them very many blocks have."""
         shared, single = _read(table["shared"], "<u4"), _read(table["single"], "<u4")
-        tags, counts = np.unique(np.concatenate([*shared, *single]), return_counts=True)
-        full = tags[counts > crowded]
-        wanted = np.union1d(tags[counts > 1], np.concatenate(shared))
+        held = np.concatenate([*shared, *single])
+        _, which, counts = np.unique(held, return_inverse=True, return_counts=True)
+        wanted = counts > 1
+        wanted[which[: sum(map(len, shared))]] = True
+        wanted, full = wanted[which], (counts > crowded)[which]
+        cuts = np.cumsum([len(tags) for tags in [*shared, *single]])[:-1]
         rows = []
-        for block, *own in zip(table["block"].to_pylist(), shared, single):
-            own = np.intersect1d(np.concatenate(own), wanted)
-            if len(own):
-                rows.append((block, key[0].as_py(), own.tobytes(), np.intersect1d(own, full).tobytes()))
+        for block, tags, own, own_full in zip(table["block"].to_pylist() * 2, *(np.split(x, cuts) for x in (held, wanted, full))):
+            if own.any():
+                rows.append((block, key[0].as_py(), tags[own].tobytes(), tags[own & own_full].tobytes()))
         return _table(rows, ["block", "bucket", "shared", "full"])
 
     def shared_stretches(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -202,12 +215,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         owners = ids[found.row]
         smallest = owners[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else owners
         repeats, firsts = np.flatnonzero(owners > smallest), np.flatnonzero(owners == smallest)
-        rows = [(-1 - block, block, *(column.tobytes() for column in (found.row[repeats], found.start[repeats], found.passages[repeats])), b"", b"", b"")] if len(repeats) else []
+        rows = [(-1 - block, block, found.start[repeats].tobytes(), found.passages[repeats].tobytes(), b"", b"", b"")] if len(repeats) else []
         text, buckets = raw.tobytes(), _buckets(found.key[firsts], blocks)
         for bucket, at in _grouped(buckets):
             part = found.take(firsts[at])
             joined = b"".join([text[a : a + n + LENGTH - 1] for a, n in zip(part.start.tolist(), part.passages.tolist())])
-            rows.append((bucket, block, part.row.tobytes(), part.start.tobytes(), part.passages.tobytes(), part.key.tobytes(), ids[part.row].tobytes(), joined))
+            rows.append((bucket, block, part.start.tobytes(), part.passages.tobytes(), part.key.tobytes(), ids[part.row].tobytes(), joined))
         return _table(rows, STRETCHES)
 
     def repeated_stretches(key: tuple, table: pa.Table) -> pa.Table:
@@ -244,7 +257,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     held = dealt.groupBy("block").applyInArrow(keys_held, "bucket long, block long, shared binary, single binary")
     shared = held.groupBy("bucket").applyInArrow(keys_shared, "block long, bucket long, shared binary, full binary")
     gathered = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        shared_stretches, "bucket long, block long, row binary, start binary, passages binary, key binary, id binary, text binary"
+        shared_stretches, "bucket long, block long, start binary, passages binary, key binary, id binary, text binary"
     )
     repeated = gathered.groupBy("bucket").applyInArrow(repeated_stretches, "block long, start binary, passages binary")
     kinds = ", ".join(f"c{n} {docs.schema[n].dataType.simpleString()}" for n in carried)
@@ -252,7 +265,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return result.toDF(*(names[n] for n in carried), *new_names)
 
 
-STRETCHES = ["bucket", "block", "row", "start", "passages", "key", "id", "text"]
+STRETCHES = ["bucket", "block", "start", "passages", "key", "id", "text"]
 
 
 def _table(rows: list[tuple], names: list[str]) -> pa.Table:
