@@ -24,7 +24,7 @@ from martkit.llm._common import read_table
 
 NEVER = np.iinfo(np.int64).max
 #: Distinct pieces of text whose tokens a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 
 class WordPieceMerger:
@@ -107,17 +107,17 @@ class WordPieceMerger:
         return good
 
     def _merge(self, word: str) -> list[int]:
+        """Apply the merges one by one, the earliest in the list and then the leftmost first."""
         parts = [*word[:-1], word[-1] + self.end] if word else []
-        while len(parts) > 1:
-            rank, pair = min((self.ranks.get(pair, NEVER), pair) for pair in zip(parts, parts[1:]))
-            if rank == NEVER:
-                break
-            merged, at = [], 0
-            while at < len(parts):
-                both = tuple(parts[at : at + 2]) == pair
-                merged.append(parts[at] + parts[at + 1] if both else parts[at])
-                at += 1 + both
-            parts = merged
+        ranks = [self.ranks.get(pair, NEVER) for pair in zip(parts, parts[1:])]
+        while ranks and (rank := min(ranks)) < NEVER:
+            at = ranks.index(rank)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = self.ranks.get((parts[at - 1], parts[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = self.ranks.get((parts[at], parts[at + 1]), NEVER)
         return [self.ids[part] for part in parts if part in self.ids]
 
 
@@ -150,10 +150,10 @@ class TextCodec:
                     parts += [word for word, _ in words]
                     part_of += [n] * len(words)
         ids: list[list[int]] = [[] for _ in new]
-        whole = [part in self.added for part in parts]
-        encoded = iter(self.merger.encode([part for part, added in zip(parts, whole) if not added]))
-        for n, part, added in zip(part_of, parts, whole):
-            ids[n] += [self.added[part]] if added else next(encoded)
+        words = list(set(parts) - self.added.keys())
+        encoded = dict(zip(words, self.merger.encode(words))) | {token: [i] for token, i in self.added.items()}
+        for n, part in zip(part_of, parts):
+            ids[n] += encoded[part]
         for piece, found in zip(new, ids):
             self.known[piece] = len(found), " ".join(map(str, found)), " ".join(map(self.token_of.__getitem__, found))
 

@@ -25,7 +25,7 @@ from martkit.llm.bpe import slices_of_text, tokenizer_definition
 
 CAPACITY = 2048
 END_TOKEN = 0
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 #: Rows of one length that are ranked together.
 RANKED_TOGETHER = 100_000
 
