@@ -9,6 +9,7 @@ and row-group statistics let filters on that key skip data. Timestamps are writt
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 
@@ -20,8 +21,6 @@ from martkit.session import session_conf
 from martkit.sources._paths import refuse_overlap
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# The folder name Spark gives the partition of rows whose partition value is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITE_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
@@ -131,14 +130,11 @@ def recompress_table(
     return spark.read.parquet(dst)
 
 
-def partition_bytes(spark: SparkSession, path: str, partition_col: str) -> dict[str, int]:
-    """Bytes of data files per value of a ``col=value`` partition folder (a small per-partition summary)."""
-    from martkit.operators.storage import list_data_files
-
-    listing = list_data_files(spark, {"t": path})
-    value = F.regexp_extract(F.col("path"), rf"/{partition_col}=([^/]+)/", 1)
-    rows = listing.groupBy(value.alias("value")).agg(F.sum("size").alias("bytes")).collect()
-    return {r["value"]: int(r["bytes"]) for r in rows}
+def partition_sizes(df: DataFrame, partition_col: str) -> list[tuple[object, int, int]]:
+    """``(value, bytes, rows)`` of every partition value that has rows, as Spark itself reads them."""
+    files = df.groupBy(partition_col, "_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.count(F.lit(1)).alias("rows"))
+    sizes = files.groupBy(partition_col).agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
+    return [(r[0], int(r["size"]), int(r["rows"])) for r in sizes.orderBy(partition_col).collect()]
 
 
 def compact_table(
@@ -154,27 +150,18 @@ def compact_table(
     One job: for each partition value a range shuffle into its own number of slices, and the slices of all
     partitions side by side (a union keeps its children's partitions apart), so each write task holds one
     slice of one partition and writes exactly one file. Rows are unchanged, duplicates kept. The source is
-    read through its root, so a stream-fed table contributes only committed files.
+    read through its root, so a stream-fed table contributes only committed files. The copy's rows are
+    counted before it is returned; a difference raises an error.
     """
     refuse_overlap(spark, src, dst)
     df = spark.read.parquet(src)
-    sizes = partition_bytes(spark, src, partition_col)
-    dtype = dict(df.dtypes)[partition_col]
-    slices = []
-    for value in sorted(sizes):
-        files = file_count(sizes[value], target_bytes)
-        if value == NULL_PARTITION:
-            part = df.where(F.col(partition_col).isNull())
-        else:
-            part = df.where(F.col(partition_col) == F.lit(value).cast(dtype))
-        slices.append(_sorted_by_range(part, sort_by, files))
-    if not slices:
-        with session_conf(spark, WRITE_CONF):
-            df.limit(0).write.mode("errorifexists").partitionBy(partition_col).parquet(dst)
-        return spark.read.parquet(dst)
-    merged = slices[0]
-    for part in slices[1:]:
-        merged = merged.unionByName(part)
+    sizes = partition_sizes(df, partition_col)
+    slices = [_sorted_by_range(df.where(F.col(partition_col).eqNullSafe(F.lit(value))), sort_by, file_count(size, target_bytes)) for value, size, _ in sizes]
+    merged = functools.reduce(DataFrame.unionByName, slices) if slices else df.limit(0)
     with session_conf(spark, WRITE_CONF):
         merged.write.mode("errorifexists").partitionBy(partition_col).parquet(dst)
-    return spark.read.parquet(dst)
+    compacted = spark.read.schema(df.schema).parquet(dst)
+    expected, found = sum(rows for *_, rows in sizes), compacted.count()
+    if found != expected:
+        raise RuntimeError(f"the compacted copy {dst} holds {found} rows, its source {expected}; keep the source")
+    return compacted

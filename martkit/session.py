@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -56,20 +57,34 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/martkit-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_CONF_LOCK = threading.Lock()
+# For each setting now held by open blocks: how many blocks, and the value before the first of them.
+_HELD: dict[str, tuple[int, str | None]] = {}
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL settings for the duration of a block and restore the previous values afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Set SQL settings for the duration of a block and restore the previous values afterwards.
+
+    Blocks of parallel threads may overlap if they set the same values: the last to end restores them.
+    """
+    with _CONF_LOCK:
         for key, value in settings.items():
+            blocks, before = _HELD.get(key, (0, spark.conf.get(key, None)))
+            _HELD[key] = blocks + 1, before
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _CONF_LOCK:
+            for key in settings:
+                blocks, before = _HELD.pop(key)
+                if blocks > 1:
+                    _HELD[key] = blocks - 1, before
+                elif before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)
 
 
 def literal_rows(spark: SparkSession, columns: Sequence[str], rows: Sequence[Sequence[object]], types: Sequence[str] | None = None):

@@ -24,7 +24,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when the folder (or file) exists and holds at least one visible, non-empty file, at any depth."""
+    """True when the folder (or file) exists and holds at least one visible file, at any depth."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return False
@@ -32,7 +32,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     while files.hasNext():
         status = files.next()
         name = status.getPath().getName()
-        if not name.startswith(("_", ".")) and status.getLen() > 0:
+        if not name.startswith(("_", ".")):
             return True
     return False
 

@@ -65,9 +65,14 @@ def overwrite_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: Mapping[str, Any] | None = None) -> DataFrame:
-    """Project rows onto a table schema: present columns are cast, omitted ones take a default or null."""
+    """Project rows onto a table schema: present columns are cast, omitted ones take a default or null.
+
+    A column or default that the schema lacks is an error, so that a misspelt name loses no values.
+    """
     defaults = dict(defaults or {})
     have = set(df.columns)
+    if unknown := (have | set(defaults)) - set(schema.fieldNames()):
+        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
     out: list[Column] = []
     for field in schema.fields:
         if field.name in have:

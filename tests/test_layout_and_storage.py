@@ -131,7 +131,7 @@ def test_month_partitioned_write_and_compaction(spark, scratch):
     small = os.path.join(scratch, "small")
     df.repartition(30).withColumn("month", F.year("dt_create") * 100 + F.month("dt_create")).write.partitionBy("month").parquet(small)
     dst = os.path.join(scratch, "compacted")
-    sizes = layout.partition_bytes(spark, small, "month")
+    sizes = {value: size for value, size, _ in layout.partition_sizes(spark.read.parquet(small), "month")}
     target = max(sizes.values()) // 2
     out = layout.compact_table(spark, small, dst, ("dt_create", "int_1"), target_bytes=target)
     assert _same_rows(out, spark.read.parquet(small))
