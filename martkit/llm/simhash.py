@@ -95,7 +95,8 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: in
         for low, bits, earlier_reach in segments[:n]:
             here &= F.bit_count(differing.bitwiseAND(F.lit(_signed((1 << bits) - 1 << low)))) > earlier_reach
         once |= (a["segment"] == n) & here
-    pairs = a.join(b, (a["segment"] == b["segment"]) & (a["value"] == b["value"]) & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance) & once)
+    # Spark takes the filed rows for as few as the fingerprints and might broadcast them: ask for a merge join.
+    pairs = a.join(b.hint("merge"), (a["segment"] == b["segment"]) & (a["value"] == b["value"]) & (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance) & once)
     if not any_full:
         return pairs.select("a", "b")
     return pairs.select("a", "b").union(_shared_neighbours(filed.join(full, ["segment", "value"], "left_semi").select("fingerprint").distinct(), max_distance // 2))
@@ -119,7 +120,7 @@ def _shared_neighbours(prints: DataFrame, radius: int) -> DataFrame:
         near = near.select("fingerprint", "value", F.explode(F.sequence(F.lit(0), F.greatest(F.col("last") - 1, F.lit(0)))).alias("last"))
         near = near.withColumn("value", F.expr("value ^ if(last > 0, shiftleft(1L, last - 1), 0L)"))
     lowest = near.groupBy("value").agg(F.min("fingerprint").alias("a"))
-    return near.join(lowest, "value").where("a < fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
+    return near.join(lowest.hint("merge"), "value").where("a < fingerprint").select("a", F.col("fingerprint").alias("b")).distinct()
 
 
 def _signed(bits: int) -> int:
