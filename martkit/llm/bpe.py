@@ -11,7 +11,9 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,17 @@ from tokenizers import Tokenizer
 from martkit.llm._common import read_table
 
 NEVER = np.iinfo(np.int64).max
-#: Distinct pieces of text whose tokens a task remembers before it starts afresh.
+#: Distinct pieces of text whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 800_000
+_KEPT_FOR_JOB: dict[str, Any] = {}
+
+
+def kept_for_job(job: str, make: Callable[[], Any]) -> Any:
+    """What a Python worker keeps from task to task of one job; the first task of another job drops it."""
+    if job not in _KEPT_FOR_JOB:
+        _KEPT_FOR_JOB.clear()
+        _KEPT_FOR_JOB[job] = make()
+    return _KEPT_FOR_JOB[job]
 
 
 class WordPieceMerger:
@@ -181,8 +192,10 @@ def encoded_digests(docs: DataFrame, definition: str, id_column: str = "doc_id",
     text counts as empty and has no tokens; repeated rows are repeated in the result.
     """
 
+    job = uuid.uuid4().hex
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = TextCodec(definition)
+        codec = kept_for_job(job, lambda: TextCodec(definition))
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             for rows in slices_of_text(batch):
