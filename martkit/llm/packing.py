@@ -9,9 +9,11 @@ every piece its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,10 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm._common import read_table, stored
-from martkit.llm.bpe import slices_of_text, tokenizer_definition
+from martkit.llm.bpe import kept_for_job, slices_of_text, tokenizer_definition
 
 CAPACITY = 2048
 END_TOKEN = 0
+#: Distinct pieces of text whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_200_000
 #: Rows of one length that are ranked together.
 RANKED_TOGETHER = 100_000
@@ -37,18 +40,22 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
     little-endian 32-bit numbers.
     """
 
+    job, end = uuid.uuid4().hex, np.array(END_TOKEN, dtype="<u4").tobytes()
+
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        tokenizer, known, end = Tokenizer.from_str(definition), {"": b""}, np.uint32(END_TOKEN).tobytes()
+        tokenizer, known = kept_for_job(job, lambda: (Tokenizer.from_str(definition), {}))
         for batch in batches:
             for rows in slices_of_text(batch):
                 # No token reaches across a space, so a text's ids are those of its pieces between spaces.
                 split = [(text or "").replace("\n", " ").split(" ") for text in rows.column(1).to_pylist()]
                 if len(known) > REMEMBERED:
-                    known = {"": b""}
+                    known.clear()
                 new = list({word for words in split for word in words if word not in known})
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, dtype="<u4").tobytes()
+                found = [encoding.ids for encoding in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+                flat = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
+                ends = (4 * np.cumsum([len(ids) for ids in found], dtype=np.int64)).tolist()
+                known.update((word, flat[start:stop]) for word, start, stop in zip(new, [0, *ends], ends))
                 out = []
                 for n, words in enumerate(split):
                     ids = b"".join(map(known.__getitem__, words)) + end
