@@ -208,7 +208,7 @@ def encoded_digests(docs: DataFrame, definition: str, id_column: str = "doc_id",
     return rows.mapInArrow(of_batches, f"`{id_column}` {rows.dtypes[0][1]}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def slices_of_text(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices_of_text(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with up to ``most_bytes`` in the second column, one row at least."""
     sizes = np.nan_to_num(pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(float))
     runs = (np.cumsum(sizes) // most_bytes).astype(np.int64)
