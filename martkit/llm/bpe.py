@@ -11,6 +11,8 @@ import hashlib
 import json
 import os
 import re
+import string
+import unicodedata
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -38,6 +40,22 @@ def kept_for_job(job: str, make: Callable[[], Any]) -> Any:
     return _KEPT_FOR_JOB[job]
 
 
+def word_and_marks(piece: str) -> tuple[str, str] | None:
+    """The word of a piece such as ``Word,`` and the punctuation after it, if it is made up of these two.
+
+    Word tokenizers that ignore case encode the two apart, so tokens known for ``word`` and ``,`` serve again.
+    Letters that normalising or lower case turns into a letter and a mark would join the punctuation, so a
+    word with such a letter is left whole.
+    """
+    word = piece.rstrip(string.punctuation)
+    lower = word.lower()
+    if not lower.isalpha():
+        return None
+    if word.isascii():
+        return lower, piece[len(word) :]
+    return (word, piece[len(word) :]) if unicodedata.is_normalized("NFC", word) else None
+
+
 class WordPieceMerger:
     """Token ids of pre-split words under the merges of a tokenizer file whose words end in a suffix."""
 
@@ -149,9 +167,24 @@ class TextCodec:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode the pieces not seen yet, all in one go: count of tokens, ids as text, decoded text."""
+        new = [piece for piece in pieces if piece not in self.known]
+        split = {piece: halves for piece in new if (halves := word_and_marks(piece))}
+        self._learn_whole({piece for piece in new if piece not in split} | {half for halves in split.values() for half in halves})
+        for piece, (word, marks) in split.items():
+            n, ids, decoded = self.known[word]
+            if marks:
+                more, marks_ids, marks_decoded = self.known[marks]
+                n, ids, decoded = n + more, f"{ids} {marks_ids}", f"{decoded} {marks_decoded}"
+            self.known[piece] = n, ids, decoded
+
+    def _learn_whole(self, pieces: set[str]) -> None:
         new = [piece for piece in pieces if piece not in self.known]
         parts, part_of = [], []
         for n, piece in enumerate(new):
+            if piece.isascii() and piece.isalpha():
+                parts.append(piece.lower())
+                part_of.append(n)
+                continue
             for text in self.at_added.split(piece) if self.at_added and "<" in piece else [piece]:
                 if text in self.added:
                     parts.append(text)

@@ -8,12 +8,12 @@ every piece its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,59 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm._common import read_table, stored
-from martkit.llm.bpe import kept_for_job, slices_of_text, tokenizer_definition
+from martkit.llm.bpe import kept_for_job, slices_of_text, tokenizer_definition, word_and_marks
 
 CAPACITY = 2048
 END_TOKEN = 0
 #: Distinct pieces of text whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 #: Rows of one length that are ranked together.
 RANKED_TOGETHER = 100_000
 
 
+class TokenIds:
+    """Token ids of whole texts as little-endian 32-bit numbers, remembering those of the pieces between spaces.
+
+    No token of such a tokenizer reaches across a space, so a text's ids are those of its pieces in order.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+        suffix = model["end_of_word_suffix"] or ""
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
+        self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = {piece for pieces in split for piece in pieces if piece not in self.known}
+        halves = {piece: found for piece in new if (found := word_and_marks(piece))}
+        self._learn_words(list({half for found in halves.values() for half in found if half} - self.known.keys()))
+        self._learn_each([piece for piece in new if piece not in halves])
+        for piece, (word, marks) in halves.items():
+            self.known[piece] = self.known[word] + self.known[marks] if marks else self.known[word]
+        for pieces in split:
+            yield b"".join(map(self.known.__getitem__, pieces))
+
+    def _learn_words(self, words: list[str], together: int = 20) -> None:
+        """Encode some words per call, which is faster, and part their ids after each token that ends a word."""
+        groups = [words[n : n + together] for n in range(0, len(words), together)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            stops = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(stops) == len(group):
+                flat = ids.tobytes()
+                self.known.update((word, flat[start:stop]) for word, start, stop in zip(group, [0, *stops], stops))
+            else:  # the tokenizer splits one of them further
+                self._learn_each(group)
+
+    def _learn_each(self, pieces: list[str]) -> None:
+        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+
+
 def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, piece, start, length, ids_crc32)``: each text's token ids and an end token, cut every ``capacity`` ids.
 
@@ -44,21 +87,12 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY,
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        tokenizer, known = kept_for_job(job, lambda: (Tokenizer.from_str(definition), {}))
+        token_ids = kept_for_job(job, lambda: TokenIds(definition))
         for batch in batches:
             for rows in slices_of_text(batch):
-                # No token reaches across a space, so a text's ids are those of its pieces between spaces.
-                split = [(text or "").replace("\n", " ").split(" ") for text in rows.column(1).to_pylist()]
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = list({word for words in split for word in words if word not in known})
-                found = [encoding.ids for encoding in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-                flat = np.fromiter(chain.from_iterable(found), dtype="<u4").tobytes()
-                ends = (4 * np.cumsum([len(ids) for ids in found], dtype=np.int64)).tolist()
-                known.update((word, flat[start:stop]) for word, start, stop in zip(new, [0, *ends], ends))
                 out = []
-                for n, words in enumerate(split):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                for n, ids in enumerate(token_ids.encode([text or "" for text in rows.column(1).to_pylist()])):
+                    ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at : at + 4 * capacity]
                         out.append((n, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from martkit.llm import packing
 from martkit.llm.bpe import tokenizer_definition
+from tests.llm.test_bpe import odd_texts
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no tokenizer folder")
@@ -36,6 +37,12 @@ def test_plans_use_every_piece_once_and_waste_little(kind):
     assert sequences <= least * 1.003 + 1
 
 
+def test_ids_of_odd_texts_are_those_of_the_library():
+    tokenizer, texts = Tokenizer.from_file(PATH), odd_texts()
+    for text, found in zip(texts, packing.TokenIds(tokenizer_definition(PATH)).encode(texts), strict=True):
+        assert np.frombuffer(found, dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_pieces_hold_all_tokens(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "word " * 5000), (-4, "word " * 2047), (None, "x")], docs.schema)
