@@ -7,16 +7,17 @@
     python -m martkit load-prices CSV_DIR TARGET
     python -m martkit compact SRC DST [--target-bytes N]
     python -m martkit recluster SRC DST COLUMN [COLUMN ...]
-    python -m martkit ingest SOURCE_DIR TARGET CHECKPOINT [--batched] [--every INTERVAL]
+    python -m martkit ingest SOURCE_DIR TARGET CHECKPOINT [--batched] [--every SECONDS]
 
 ``run`` writes the result as Parquet when ``--output`` is given, otherwise shows its first rows.
-``ingest`` drains what has arrived and stops; with ``--every '10 seconds'`` it keeps running, one
-trigger per interval (the batched form always flushes every 3 seconds or 10 MiB).
+``ingest`` drains what has arrived and stops; with ``--every 10`` it keeps running and drains again every
+10 seconds, or at once while it lags behind.
 """
 
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import sys
 from collections.abc import Callable
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     ing.add_argument("target")
     ing.add_argument("checkpoint")
     ing.add_argument("--batched", action="store_true")
-    ing.add_argument("--every", help="keep running with a processing-time trigger, such as '10 seconds'")
+    ing.add_argument("--every", type=float, help="keep running and look for new files every so many seconds")
     args = parser.parse_args(argv)
 
     jobs = table_jobs()
@@ -101,18 +102,15 @@ def main(argv: list[str] | None = None) -> int:
 
         recluster_table(spark, args.src, args.dst, args.columns)
     elif args.command == "ingest":
-        from martkit.streaming.ingest import drain_batched, drain_direct, start_direct_ingest, stream_append_batched
+        from martkit.streaming.ingest import drain_batched, drain_direct, keep_draining
 
         schema = spark.read.parquet(args.source_dir).schema
+        ingest = drain_batched if args.batched else drain_direct
+        drain = functools.partial(ingest, spark, args.source_dir, schema, args.target, args.checkpoint)
         if args.every:
-            if args.batched:
-                query = stream_append_batched(spark, args.source_dir, schema, args.target, args.checkpoint)
-            else:
-                query = start_direct_ingest(spark, args.source_dir, schema, args.target, args.checkpoint, processing_time=args.every)
-            query.awaitTermination()
+            keep_draining(drain, args.every)
         else:
-            drain = drain_batched if args.batched else drain_direct
-            drain(spark, args.source_dir, schema, args.target, args.checkpoint)
+            drain()
     return 0
 
 

@@ -24,6 +24,19 @@ def labelled_row_counts(copies: Mapping[str, DataFrame], label: str = "host") ->
     return out.orderBy(label)
 
 
+def repaired_copies(copies: DataFrame, copy_col: str = "host") -> DataFrame:
+    """All copies of a replicated table brought up to date: each holds every event as often as the fullest copy did.
+
+    Repeats are counted before anything is compared, so a frequent event is one row until the end. The
+    result has copies x events rows by its nature; the names of the copies are the small side.
+    """
+    event = [c for c in copies.columns if c != copy_col]
+    held = copies.groupBy(copy_col, *event).agg(F.count(F.lit(1)).alias("times"))
+    fullest = held.groupBy(*event).agg(F.max("times").alias("times"))
+    repeated = fullest.crossJoin(copies.select(copy_col).distinct()).withColumn("occurrence", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return repeated.select(*copies.columns)
+
+
 def table_row_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """``(table, rows)`` for named tables in the order given; an empty table gives 0.
 
@@ -74,3 +87,10 @@ fullest AS (SELECT sum(m) AS full_rows FROM (SELECT max(c) AS m FROM per_copy GR
 rows AS (SELECT host, count(*)::BIGINT AS rows_cnt FROM contract_copies GROUP BY host)
 SELECT host, rows_cnt, (full_rows - rows_cnt)::BIGINT AS missing_events FROM rows, fullest ORDER BY host
 """
+
+REPAIRED_COPIES_SQL = """
+WITH held AS (SELECT host, ts, contractid, userid, count(*) AS times FROM contract_copies GROUP BY ALL),
+fullest AS (SELECT ts, contractid, userid, max(times) AS times FROM held GROUP BY ALL)
+SELECT host, ts, contractid, userid
+FROM (SELECT *, unnest(range(times)) AS occurrence FROM fullest), (SELECT DISTINCT host FROM contract_copies)
+"""

@@ -114,6 +114,35 @@ def monthly_summary_with_avg(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_drawdown(bars: DataFrame) -> DataFrame:
+    """Each company's deepest fall from an earlier high close, and the first day the price was back there.
+
+    Closes that are null, not finite or not above 0 are ignored, and days are compared, so repeated rows
+    change nothing. Companies whose close never fell are absent.
+    """
+    usable = (F.col("close") > 0) & (F.col("close") < float("inf"))
+    days = bars.where(usable).groupBy("name", "date").agg(F.min("close").alias("low"), F.max("close").alias("high"))
+    before = Window.partitionBy("name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    # The highest earlier close; of equal ones the earliest day, whose negated number is the largest.
+    peak = F.max(F.struct("high", (-F.unix_date("date")).alias("day"))).over(before)
+    falls = days.withColumn("peak", peak).withColumn("left", F.col("low") / F.col("peak.high")).where("left < 1")
+    deepest = falls.groupBy("name").agg(F.min(F.struct("left", "date", "low", "peak")).alias("fall"))
+    back = (
+        days.join(deepest, "name")
+        .groupBy("name", "fall")
+        .agg(F.min(F.when((F.col("date") > F.col("fall.date")) & (F.col("high") >= F.col("fall.peak.high")), F.col("date"))).alias("recovery_date"))
+    )
+    return back.select(
+        "name",
+        F.date_from_unix_date(-F.col("fall.peak.day")).alias("peak_date"),
+        F.col("fall.peak.high").alias("peak_close"),
+        F.col("fall.date").alias("trough_date"),
+        F.col("fall.low").alias("trough_close"),
+        ((1 - F.col("fall.left")) * 100).alias("drawdown_pct"),
+        "recovery_date",
+    ).orderBy("name")
+
+
 # Reference SQL (DuckDB) over the view price_bars.
 AVG_CLOSE_PER_COMPANY_SQL = """
 SELECT name, avg(close) AS avg_close, count(*)::BIGINT AS days_cnt
@@ -162,3 +191,16 @@ FROM m JOIN o ON m.name = o.name ORDER BY m.name, m.month
 """
 
 PRICE_ROWS_SQL = "SELECT date, open, high, low, close, volume, name FROM price_bars"
+
+PRICE_DRAWDOWN_SQL = """
+WITH days AS (
+  SELECT name, date, min(close) AS low, max(close) AS high FROM price_bars WHERE isfinite(close) AND close > 0 GROUP BY ALL
+), peaks AS (
+  SELECT *, max(high) OVER (PARTITION BY name ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS peak FROM days
+), troughs AS (
+  SELECT * FROM peaks WHERE low / peak < 1 QUALIFY row_number() OVER (PARTITION BY name ORDER BY low / peak, date) = 1
+)
+SELECT t.name, min(d.date) FILTER (d.high = t.peak) AS peak_date, t.peak AS peak_close, t.date AS trough_date, t.low AS trough_close,
+       (1 - t.low / t.peak) * 100 AS drawdown_pct, min(d.date) FILTER (d.date > t.date AND d.high >= t.peak) AS recovery_date
+FROM troughs t JOIN days d ON d.name = t.name GROUP BY t.name, t.peak, t.date, t.low ORDER BY t.name
+"""

@@ -20,6 +20,19 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``(word, file_name, cnt, lines_cnt, first_line)``: in which files each word occurs, how often and where first.
+
+    ``lines`` has ``file_name``, ``line_no`` and ``value``. Words are first counted per line, which keeps the
+    second step small however common a word is.
+    """
+    words = lines.select("file_name", "line_no", F.explode(F.regexp_extract_all(F.col("value"), F.lit(WORD_PATTERN), 0)).alias("word"))
+    per_line = words.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("c"))
+    return per_line.groupBy("word", "file_name").agg(
+        F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("lines_cnt"), F.min("line_no").cast("bigint").alias("first_line")
+    )
+
+
 def word_occurrences(counts: DataFrame, word: str) -> DataFrame:
     """Exactly one row ``(cnt)``: the count of the word equal to ``word``, or 0 when it is absent."""
     return counts.where(F.col("word") == F.lit(word)).agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("cnt"))
@@ -39,3 +52,9 @@ SELECT coalesce(sum(cnt), 0)::BIGINT AS cnt FROM (
   GROUP BY word
 ) WHERE word = 'the'
 """
+
+WORD_INDEX_SQL = r"""
+SELECT word, file_name, count(*)::BIGINT AS cnt, count(DISTINCT line_no)::BIGINT AS lines_cnt, min(line_no)::BIGINT AS first_line
+FROM (SELECT file_name, line_no, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word, file_name
+"""

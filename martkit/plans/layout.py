@@ -17,6 +17,8 @@ PERSON_SORT_KEY = ("region", "is_marital", "date_birth")
 PERSON_DELTA_COLUMNS = ("id", "date_birth", "gender", "is_marital", "dt_create")
 PERSON_DICTIONARY_COLUMNS = ("region",)
 METRIC_SORT_KEY = ("str_val", "int_val")
+# What the layout study keeps of each benchmark query's result.
+RESULT_MEASURES = ("result_rows", "male", "female")
 
 
 def recluster_persons(spark: SparkSession, src: str, dst: str) -> DataFrame:
@@ -67,7 +69,8 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout study of the person register: as stored, reclustered, and recompressed.
 
     For each layout: files, row groups, compressed bytes, and the rows each benchmark query must read
-    after row-group skipping, next to the rows each query returns (which must agree across layouts).
+    after row-group skipping, next to the rows each query returns and the men and women it counts (which
+    must agree across layouts).
     Expect reclustering to cut query two's rows read while raising query one's: the sort key serves one
     filter at the other's expense.
     """
@@ -81,9 +84,10 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = []
     for name, path in layouts.items():
         persons = spark.read.parquet(path)
-        r1 = cohorts.cohort_counts_by_region(persons).agg(F.count(F.lit(1))).scalar()
-        r2 = cohorts.married_cohort_counts(persons).agg(F.count(F.lit(1))).scalar()
-        results.append(spark.range(1).select(F.lit(name).alias("table"), r1.alias("q1_result_rows"), r2.alias("q2_result_rows")))
+        found = [F.count(F.lit(1)).alias("result_rows"), F.sum("cnt_male").alias("male"), F.sum("cnt_female").alias("female")]
+        q1, q2 = (query(persons).agg(F.struct(*found)).scalar() for query in (cohorts.cohort_counts_by_region, cohorts.married_cohort_counts))
+        both = spark.range(1).select(F.lit(name).alias("table"), q1.alias("q1"), q2.alias("q2"))
+        results.append(both.select("table", *[F.col(f"{q}.{c}").alias(f"{q}_{c}") for q in ("q1", "q2") for c in RESULT_MEASURES]))
     result_rows = results[0]
     for part in results[1:]:
         result_rows = result_rows.unionByName(part)
@@ -91,7 +95,7 @@ def person_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select(
         F.col("table").alias("layout"), "files", "row_groups", "rows", "compressed_bytes",
         readable_size("compressed_bytes").alias("compressed"),
-        "q1_rows_read", "q2_rows_read", "q1_result_rows", "q2_result_rows",
+        "q1_rows_read", "q2_rows_read", *[f"{q}_{c}" for q in ("q1", "q2") for c in RESULT_MEASURES],
     ).orderBy("layout")
 
 

@@ -68,3 +68,8 @@ def volatility_comparison_job(spark: SparkSession, tables_dir: str, database: st
 def monthly_summary_with_avg_job(spark: SparkSession, tables_dir: str, database: str | None = None, mode: str = "replace") -> DataFrame:
     """Store and return monthly statistics next to the overall mean close."""
     return _job(spark, tables_dir, "monthly_summary_with_avg", database, mode)
+
+
+def price_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's deepest fall from an earlier high close, and when the price recovered."""
+    return P.price_drawdown(read_table(spark, tables_dir, "price_bars"))

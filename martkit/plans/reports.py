@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators import arrivals, cohorts, counts, logs, metrics
+from martkit.operators import arrivals, cohorts, counts, logs, metrics, words
 from martkit.plans._tables import read_table, table_path
-from martkit.sources.tables import scan_table
+from martkit.session import work_path
+from martkit.sources.tables import overwrite_table, scan_table
 
 
 def cohort_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,14 @@ def copy_missing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert batches of the ingest table that repeat rows an earlier batch delivered."""
     return arrivals.redelivered_batches(read_table(spark, tables_dir, "ingest_rows"))
+
+
+def repaired_copies_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the replicated contract events with every copy brought up to date."""
+    repaired = counts.repaired_copies(read_table(spark, tables_dir, "contract_copies"))
+    return overwrite_table(repaired, target or work_path(spark, "repaired_copies"))
+
+
+def word_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word of the text lines: the files that hold it, how often, and the first line."""
+    return words.word_index(read_table(spark, tables_dir, "text_lines"))

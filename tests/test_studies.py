@@ -71,7 +71,8 @@ def test_layout_study_agrees_with_brute_force(spark, sf01):
     assert set(report) == {"person_base", "person_opt", "person_codec"}
     rows = read_table(spark, sf01, "person_rows").count()
     assert all(r.rows == rows for r in report.values())
-    assert len({(r.q1_result_rows, r.q2_result_rows) for r in report.values()}) == 1
+    assert len({(r.q1_result_rows, r.q1_male, r.q1_female, r.q2_result_rows, r.q2_male, r.q2_female) for r in report.values()}) == 1
+    assert next(iter(report.values())).q2_male is not None
     assert report["person_opt"].q2_rows_read < report["person_base"].q2_rows_read
     assert report["person_codec"].compressed_bytes < report["person_opt"].compressed_bytes
 

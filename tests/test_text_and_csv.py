@@ -92,6 +92,15 @@ def test_csv_null_marker_keeps_null_apart_from_empty(spark, scratch):
     assert rows == [("s1", None, "")]
 
 
+def test_unquoted_empty_fields_can_be_null(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-1.csv"), "w") as f:
+        f.write('"\\\\N",,""\n,"x",\n')
+    rows = [tuple(r) for r in scan_csv_staging(spark, folder, ("a", "b", "c"), null_value="").collect()]
+    assert rows == [("\\N", None, ""), (None, "x", None)]
+
+
 def test_price_csv_header_and_bad_fields(spark, scratch):
     folder = os.path.join(scratch, "prices")
     os.makedirs(folder)
