@@ -22,6 +22,8 @@ RUN = 3
 #: Diagonals this close belong to one quotation; it counts if this share of the notice's words is there,
 #: within a stretch at most this many times as long as the notice.
 NEIGHBOURS, LEAST_SHARE, MOST_STRETCH = 2, 0.8, 1.25
+#: Some licences differ from others in these words alone; a quotation must have the same ones as the notice.
+DISTINCTIONS = (r"\battribution .*non ?commercial\b", r"\battribution .*share ?alike\b", r"\battribution .*no ?deriv", r"\b(lesser|library) general\b", r"\baffero general\b")
 
 
 class Notice(NamedTuple):
@@ -43,8 +45,17 @@ NOTICES = (
     Notice("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    Notice("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    Notice("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     Notice("gpl", "this work is licensed under the gnu general public license"),
+    Notice("lgpl", "this work is licensed under the gnu lesser general public license"),
+    Notice("agpl", "this work is licensed under the gnu affero general public license"),
     Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    Notice("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    Notice("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
+    Notice("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    Notice("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    Notice("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
 )
 
 
@@ -58,11 +69,13 @@ def scan_licenses(
     which one starts (null without any), and ``score`` is the largest share of a notice that was found. A
     null text counts as empty. Rows equal in id and text count once; rows that share only the id stay apart.
     """
-    runs = []
+    runs, distinct = [], {pattern: [] for pattern in DISTINCTIONS}
     for n, notice in enumerate(notices):
         words = re.findall(WORD, notice.text.lower())
         if len(words) < RUN:
             raise ValueError(f"a notice needs {RUN} words at least: {notice.text!r}")
+        for pattern, having in distinct.items():
+            having += [n] * bool(re.search(pattern, " ".join(words)))
         runs += [(n, notice.label, notice.exact, len(words), at, *words[at : at + RUN]) for at in range(len(words) - RUN + 1)]
     word_names = [f"w{k}" for k in range(RUN)]
     known = literal_rows(spark, ["notice", "label", "exact", "notice_words", "notice_at", *word_names], runs).withColumn("run", F.xxhash64(*word_names))
@@ -75,15 +88,16 @@ def scan_licenses(
     same = F.col("text_run") == F.col("run")
     for k, word in enumerate(word_names):
         same &= here[k] == F.col(word)
+    following = F.slice("words", F.col("at") + 1, F.ceil(MOST_STRETCH * F.col("notice_words")).cast("int"))
     hits = (
         placed.withColumn("text_run", F.xxhash64(*here)).join(F.broadcast(known), same, "left")
         .where((F.col("at") == F.size("words")) | F.col("notice").isNotNull())
-        .select("id", "text_hash", "at", F.when(F.col("at") == F.size("words"), F.size("words")).alias("n_words"), "notice", "label", "exact", "notice_words", "notice_at", (F.col("at") - F.col("notice_at")).alias("diagonal"))
+        .select("id", "text_hash", "at", F.when(F.col("at") == F.size("words"), F.size("words")).alias("n_words"), "notice", "label", "exact", "notice_words", "notice_at", (F.col("at") - F.col("notice_at")).alias("diagonal"), F.when(~F.col("exact"), following).alias("following"))
         .repartition("id", "text_hash")
     )
     document, notice = ["id", "text_hash"], ["notice", "label", "exact", "notice_words"]
     diagonals = hits.groupBy(*document, *notice, "diagonal").agg(
-        F.max("n_words").alias("n_words"), F.collect_set("notice_at").alias("found"), F.min("at").alias("start"), F.max("at").alias("stop")
+        F.max("n_words").alias("n_words"), F.collect_set("notice_at").alias("found"), F.min("at").alias("start"), F.max("at").alias("stop"), F.min_by("following", "at").alias("following")
     )
     in_order = Window.partitionBy(*document, "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > NEIGHBOURS, F.lit(True))
@@ -93,11 +107,15 @@ def scan_licenses(
         .groupBy(*document, *notice, "span").agg(
             F.max("n_words").alias("n_words"), F.count("place").alias("places"), F.min("place").alias("first"), F.max("place").alias("last"),
             F.flatten(F.collect_list("found")).alias("found"), (F.max("stop") - F.min("start") + RUN).alias("stretch"),
+            F.min_by("following", "start").alias("following"),
         )
     )
     words_found = F.flatten(F.transform("found", lambda at: F.array(*(at + k for k in range(RUN)))))
     share = F.size(F.array_distinct(words_found)) / F.col("notice_words")
     quoted = ~F.col("exact") & (share >= LEAST_SHARE) & (F.col("stretch") <= MOST_STRETCH * F.col("notice_words"))
+    quotation = F.array_join(F.slice("following", 1, F.col("stretch")), " ")
+    for pattern, having in distinct.items():
+        quoted &= quotation.rlike(pattern) == F.col("notice").isin(having)
     labels = lambda found: F.array_join(F.sort_array(F.collect_set(F.when(found, F.col("label")))), ",")
     return spans.groupBy(*document).agg(
         F.max("n_words").cast("long").alias("n_words"), F.sum("places").alias("n_base"), F.min("first").cast("long").alias("first_word"), F.max("last").cast("long").alias("last_word"),

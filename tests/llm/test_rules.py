@@ -39,6 +39,20 @@ def test_phrases_are_found_at_every_place(spark, sf01):
     assert [found[n].labels for n in range(last - 5, last - 1)] == ["mit", "mit", "mit", ""]
 
 
+def test_licences_that_differ_in_a_word_or_two_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "You can redistribute {} and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    rows = [
+        (commons.format(""), "cc-by"), (commons.format("-ShareAlike"), "cc-by-sa"), (commons.format("-NoDerivatives"), "cc-by-nd"), (commons.format("-NonCommercial"), "cc-by-nc"),
+        (commons.format("-NonCommercial-ShareAlike"), "cc-by-nc-sa"), (commons.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd"), (commons.format(" - Non-Commercial - Share Alike"), "cc-by-nc-sa"),
+        (gnu.format("it", ""), "gpl"), (gnu.format("it", "Lesser "), "lgpl"), (gnu.format("it", "Library "), "lgpl"), (gnu.format("it", "Affero "), "agpl"), (gnu.format("this library", ""), "gpl"),
+        ("This work is licensed under the GNU Lesser General Public License", "lgpl"), ("This work is licensed under the GNU General Public License", "gpl"),
+        (commons.format("") + " Non-commercial use is welcome. " + gnu.format("it", "Affero "), "agpl,cc-by"),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(spark, docs).collect()} == {n: label for n, (_, label) in enumerate(rows)}
+
+
 def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "cc by nc"), (1, "cc by nc"), (1, "other words here"), (None, None)], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.n_base) for r in licenses.scan_licenses(spark, docs).collect()) == [("1", 0), ("1", 1), ("None", 0)]
