@@ -27,7 +27,7 @@ def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; those without letters and the least certain ones go."""
+    """Keep documents whose language is recognised; those without letters or in none of the labelled languages go."""
     return docs.where(predicted(F.col("text"), train(docs))["accepted"])
 
 

@@ -1,8 +1,8 @@
 """Language identification: averaged embeddings of hashed subwords under a linear softmax.
 
 The model is small enough to send with every task. It is trained by stochastic gradient descent on a
-bounded sample of labelled texts; others of the sample set the scale of its scores and the score below
-which a prediction is rejected.
+bounded sample of labelled texts; others of the sample set the scale of its scores. How sure the model is
+says nothing about texts in none of its languages, so these are told by how common their subwords are.
 """
 
 from __future__ import annotations
@@ -45,27 +45,28 @@ def subwords(text: str) -> np.ndarray:
 class LanguageModel:
     languages: list[str]
     bucket_scores: np.ndarray  # (buckets, languages): each subword's embedding times the softmax weights
+    bucket_familiarity: np.ndarray  # (buckets, languages): log of how much more common a subword is than on average
     scale: float
-    least_score: float
+    least_familiarity: float
 
-    def probabilities(self, text: str) -> np.ndarray:
-        scores = self.bucket_scores[subwords(text)].mean(axis=0, dtype=np.float64) * self.scale
-        scores = np.exp(scores - scores.max())
-        return scores / scores.sum()
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is like those of any learnt language.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text that is null or has no letter."""
-        if text is None or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        found = self.probabilities(text)
-        best = int(found.argmax())
-        return self.languages[best], float(found[best])
+        ``und``, 0 and false for a text that is null or has no letter.
+        """
+        if text is None or not any(map(str.isalpha, text)) or self.languages == [UNKNOWN]:
+            return UNKNOWN, 0.0, False
+        found = subwords(text)
+        probabilities = _softmax(self.bucket_scores[found].mean(axis=0, dtype=np.float64) * self.scale)
+        best = int(probabilities.argmax())
+        familiarity = self.bucket_familiarity[found].mean(axis=0, dtype=np.float64).max()
+        return self.languages[best], float(probabilities[best]), bool(familiarity >= self.least_familiarity)
 
 
 def fit(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 20.0, seed: int = 1) -> LanguageModel:
-    """Train on four of five texts; the fifth sets the scale of the scores and the least score accepted."""
+    """Train on four of five texts; the fifth sets the scale of the scores and the least familiarity accepted."""
     if not texts:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), dtype=np.float32), 1.0, 0.0)
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), dtype=np.float32), np.zeros((BUCKETS, 1), dtype=np.float32), 1.0, 0.0)
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     wanted = np.searchsorted(languages, labels)
     features = [np.unique(subwords(text), return_counts=True) for text in texts]
@@ -90,8 +91,32 @@ def fit(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 20.
     scales = 2.0 ** np.arange(-4, 7, 0.5)
     losses = [-np.log(np.maximum(_softmax(outputs * s)[np.arange(len(held)), wanted[held]], 1e-9)).mean() for s in scales]
     scale = float(scales[int(np.argmin(losses))])
-    surest = _softmax(outputs * scale).max(axis=1)
-    return LanguageModel(languages, scores, scale, float(min(np.quantile(surest, 0.001), 1.5 / len(languages), 0.5)))
+    common = np.zeros((BUCKETS, len(languages)))
+    for n in training:
+        buckets, counts = features[n]
+        common[buckets, wanted[n]] += counts / counts.sum()
+    familiarity = np.log((common * BUCKETS + 1) / (common.sum(axis=0) + 1)).astype(np.float32)
+    lettered = [n for n in held if any(map(str.isalpha, texts[n]))]
+    return LanguageModel(languages, scores, familiarity, scale, _least_familiarity([texts[n] for n in lettered], wanted[lettered], familiarity, rng))
+
+
+def _least_familiarity(texts: list[str], wanted: np.ndarray, familiarity: np.ndarray, rng: np.random.Generator) -> float:
+    """What nearly all texts reach, and nearly none in an unlearnt language if the two can be told apart.
+
+    For the latter stand the same texts, as seen by the other languages alone and with their letters exchanged.
+    """
+    if not texts:
+        return 0.0
+    known, unknown = [], []
+    for text, own in zip(texts, wanted):
+        by_language = familiarity[subwords(text)].mean(axis=0, dtype=np.float64)
+        known.append(by_language.max())
+        unknown += [np.delete(by_language, own).max()] if len(by_language) > 1 else []
+        letters = sorted(set(filter(str.isalpha, text.lower())))
+        exchanged = text.lower().translate(dict(zip(map(ord, letters), rng.permutation(letters).tolist())))
+        unknown.append(familiarity[subwords(exchanged)].mean(axis=0, dtype=np.float64).max())
+    lowest = np.quantile(known, 0.005)
+    return float(min(lowest, (lowest + np.quantile(unknown, 0.99)) / 2))
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -116,14 +141,13 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
 def predicted(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``accepted`` for a text column; whole texts are read.
 
-    ``accepted`` is false for ``und`` and for scores below what nearly all held-out texts reach.
+    ``accepted`` is false for ``und`` and for texts unlike those of all learnt languages.
     """
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score"])
-            yield found.assign(accepted=(found["lang_pred"] != UNKNOWN) & (found["score"] >= model.least_score))
+            yield pd.DataFrame([model.predict(text) for text in texts], columns=["lang_pred", "score", "accepted"])
 
     return of_batches(text)
 

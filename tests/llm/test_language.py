@@ -16,6 +16,18 @@ def test_held_out_documents_get_their_language(spark, sf01):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/documents.parquet").select("text", "lang").collect()
+    for learnt in (["en"], ["en", "fr"], ["de", "en", "fr"]):
+        known = [r for r in rows if r.lang in learnt]
+        model = language.fit([r.text for r in known[::2]], [r.lang for r in known[::2]])
+        accepted = [model.predict(r.text)[2] for r in known[1::2]]
+        assert sum(accepted) >= 0.97 * len(accepted), learnt
+        others = [model.predict(r.text)[2] for r in rows if r.lang not in learnt]
+        assert sum(others) <= 0.03 * len(others), learnt
+        assert not model.predict("Все люди рождаются свободными и равными")[2] and not model.predict("xq zvk wqjx kkzq vvx")[2]
+
+
 def test_rows_without_letters_or_labels(spark):
     # made-up two-word languages
     rows = [(n, "oui non " * (n % 7 + 1), "fr") for n in range(60)] + [(100 + n, "yes no " * (n % 5 + 1), "en") for n in range(60)]

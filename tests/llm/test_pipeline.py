@@ -14,6 +14,8 @@ def test_stages_keep_clean_documents_and_their_columns(spark, sf01):
     from martkit.llm._common import stored
 
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    foreign = "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 9  # stands for a language without labels
+    docs = docs.union(spark.createDataFrame([(-1, foreign, None, None, len(foreign))], docs.schema))
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     before, columns = {r.doc_id for r in docs.collect()}, docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -25,7 +27,7 @@ def test_stages_keep_clean_documents_and_their_columns(spark, sf01):
         if name in ("language", "quality"):
             clean = {i for i in before if labels.get(i) == 1}
             assert len(clean & after) >= 0.97 * len(clean), name
-            assert len(after) < len(before) or name == "language"
+            assert len(after) < len(before) and -1 not in after
         assert all(r.n_chars == len(r.text) for r in rows) or name == "language"
         before = after
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf01)
