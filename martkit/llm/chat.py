@@ -8,17 +8,21 @@ written earlier is thereby found out.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 Turn = tuple[str, str]
-#: Turns rendered together at most. Beyond that, rendering starts anew from the latest turn, so that a long
-#: conversation takes time in proportion to its length.
+#: Turns rendered together at first. Beyond that, rendering starts anew from the latest turn, so that a long
+#: conversation takes time in proportion to its length; whole renderings then show whether that was right.
 RENDERED_TOGETHER = 8
+#: Rows returned at once.
+BATCH_TURNS = 1000
 
 CONTROL = r"(?=/?s>|/?INST\])"
 
@@ -52,23 +56,41 @@ def read_turn(formatted: str) -> Turn:
     return "assistant", unescape(formatted[: -len("</s>")])
 
 
-def added_parts(turns: Iterable[Turn], render: Callable[[list[Turn]], str]) -> Iterator[str | None]:
-    """What each turn adds to the rendered conversation; None from the turn on that changes what stood before."""
-    shown: list[Turn] = []
-    before: str | None = render([])
-    for turn in turns:
-        if len(shown) == RENDERED_TOGETHER and before is not None:
-            shown = shown[-1:]
-            before = render(shown)
-        shown.append(turn)
-        if before is not None:
-            now = render(shown)
-            added = now[len(before) :] if now.startswith(before) else None
-            before = None if added is None else now
-        else:
-            added = None
-            shown.clear()
-        yield added
+def added_parts(turns: Sequence[Turn], render: Callable[[list[Turn]], str]) -> list[str | None]:
+    """What each turn adds to the rendered conversation; None from the turn on that changes what stood before.
+
+    The parts of a long conversation are found a few turns at a time and compared with the whole rendering, at
+    turn counts that double and at the end. Where they differ, every turn is rendered with all turns before it.
+    """
+    if len(turns) > RENDERED_TOGETHER:
+        try:
+            parts = _parts_of_excerpts(turns, render)
+        except Exception:  # a template may refuse a conversation that starts halfway
+            parts = [None]
+        counts = [len(turns)]
+        while counts[-1] > 2 * RENDERED_TOGETHER:
+            counts.append(counts[-1] // 2)
+        if None not in parts and all(render(list(turns[:n])) == "".join(parts[:n]) for n in reversed(counts)):
+            return parts
+    return _parts_of_prefixes(turns, render)
+
+
+def _parts_of_excerpts(turns: Sequence[Turn], render: Callable[[list[Turn]], str]) -> list[str | None]:
+    parts = _parts_of_prefixes(turns[:RENDERED_TOGETHER], render)
+    while len(parts) < len(turns) and parts[-1] is not None:
+        parts += _parts_of_prefixes(turns[len(parts) - 1 : len(parts) - 1 + RENDERED_TOGETHER], render)[1:]
+    return parts
+
+
+def _parts_of_prefixes(turns: Sequence[Turn], render: Callable[[list[Turn]], str]) -> list[str | None]:
+    parts, before = [], render([])
+    for n in range(1, len(turns) + 1):
+        now = render(list(turns[:n]))
+        if not now.startswith(before):
+            return parts + [None] * (len(turns) - len(parts))
+        parts.append(now[len(before) :])
+        before = now
+    return parts
 
 
 def format_turns(
@@ -79,25 +101,28 @@ def format_turns(
 
     Turns are ordered by turn number, equal ones by role and text; a null role or text counts as empty and
     rows without id form one conversation. ``start`` and ``formatted`` are null from the turn on at which the
-    template changes earlier output. A conversation streams through one task and is never held whole.
+    template changes earlier output. One conversation at a time is held in a task, since a template reads it whole.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, start, pending, parts = object(), 0, 0, [], iter(())
-        for batch in batches:
-            out = []
-            for conversation, role, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if conversation != current:
-                    current, position, start, pending = conversation, 0, 0, []
-                    parts = added_parts(iter(pending.pop, None), render)
-                pending.append((role or "", text or ""))
-                added = next(parts)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        out = []
+        for conversation, own in itertools.groupby(rows, key=lambda row: row[0]):
+            start = 0
+            for position, added in enumerate(added_parts([(role or "", text or "") for _, role, text in own], render)):
                 out.append((conversation, position, None if added is None else start, added))
-                position, start = position + 1, start + len(added or "")
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), [batch.schema.types[0], pa.int64(), pa.int64(), pa.string()])], ["id", "position", "start", "formatted"])
+                start += len(added or "")
+                if len(out) == BATCH_TURNS:
+                    yield as_batch(out)
+                    out = []
+        if out:
+            yield as_batch(out)
+
+    def as_batch(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), [id_type, pa.int64(), pa.int64(), pa.string()])], ["id", "position", "start", "formatted"])
 
     rows = turns.select(F.col(id_column).alias("id"), F.col(turn_column).alias("turn"), F.col(role_column).alias("role"), F.col(text_column).alias("text"))
+    id_type = to_arrow_type(rows.schema["id"].dataType)
     ordered = rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").select("id", "role", "text")
     return ordered.mapInArrow(of_batches, f"id {rows.dtypes[0][1]}, position long, start long, formatted string").withColumnRenamed("id", id_column)
 

@@ -29,6 +29,23 @@ def test_a_template_that_changes_earlier_turns_is_found():
     assert list(chat.added_parts([("user", "a"), ("user", "b"), ("user", "c")], last_only)) == ["<a>", None, None]
 
 
+def test_long_conversations_are_rendered_as_a_whole():
+    turns = [("user" if n % 2 == 0 else "assistant", f"t{n}") for n in range(40)]
+    shortened = lambda turns: "".join(f"<{'-' if len(turns) > 12 and n == 0 else text}>" for n, (_, text) in enumerate(turns))
+    assert chat.added_parts(turns, shortened) == [f"<t{n}>" for n in range(12)] + [None] * 28
+    numbered = lambda turns: "".join(f"<{n}:{text}>" for n, (_, text) in enumerate(turns))
+    assert chat.added_parts(turns, numbered) == [f"<{n}:t{n}>" for n in range(40)]
+
+    def user_first(turns):
+        if turns and turns[0][0] != "user":
+            raise ValueError("a conversation starts with the user")
+        return "".join(f"<{text}>" for _, text in turns)
+
+    for first in (0, 2):
+        assert chat.added_parts(turns[first:], user_first) == [f"<t{n}>" for n in range(first, 40)]
+    assert chat.added_parts([turns[0], *turns], user_first) == ["<t0>", *(f"<t{n}>" for n in range(40))]
+
+
 def test_conversations_with_odd_rows(spark):
     rows = [(1, n, *turn) for n, turn in enumerate(made_up_turns(40, 1))] + [(2, None, None, None), (2, 1, "user", "hi"), (None, 3, "assistant", "yes"), (3, 1, "user", "x"), (3, 1, "user", "x"), (4, 0, "assistant", "long " * 300_000)]
     random.Random(4).shuffle(rows)
