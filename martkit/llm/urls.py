@@ -15,6 +15,8 @@ from martkit.llm._common import ascii_lower, let, read_table, stored
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Bound of the training sample, in addresses.
 SAMPLE_URLS = 20_000
+#: So many addresses of each verdict are in it at least, or all if there are fewer.
+LEAST_OF_VERDICT = 1_000
 TREES, DEPTH = 15, 3
 #: Labelled addresses of a suffix count as this many more with an even share of blocked ones.
 SUFFIX_PRIOR = 10
@@ -55,8 +57,8 @@ FEATURES = ["url_chars", "host_chars", "host_parts", "depth", "digit_share", "hy
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``(id, host, path, rule, verdict)`` per row: the rule's verdict where one fits, else that of the model.
 
-    The model is a set of gradient-boosted trees over features of the address. It learns from a sample of up to
-    ``SAMPLE_URLS`` addresses that the rules judge; without both verdicts among them, all others are allowed.
+    The model is a set of gradient-boosted trees over features of the address. It learns from a sample of about
+    ``SAMPLE_URLS`` distinct addresses that the rules judge; if these all have one verdict, all others are allowed.
     Null addresses have an empty host and path and are judged by the model like any other.
     """
     host, path = host_and_path(F.col(url_column))
@@ -64,7 +66,12 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     listed = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules), F.lit(None).cast("string")) if rules else F.lit(None).cast("string")
     rows = rows.withColumn("listed", listed)
-    sample = with_features(rows.where("listed IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(SAMPLE_URLS)).withColumn("label", (F.col("listed") == "block").cast("double"))
+    judged = stored(spark, rows.where("listed IS NOT NULL").select("url", "host", "path", "listed").distinct(), "judged-urls")
+    drawn = lambda of, n: of.orderBy(F.xxhash64("url"), "url").limit(n)
+    chosen = drawn(judged, SAMPLE_URLS)
+    for verdict in ("allow", "block"):
+        chosen = chosen.union(drawn(judged.where(F.col("listed") == verdict), LEAST_OF_VERDICT))
+    sample = with_features(chosen.distinct().orderBy(F.xxhash64("url"), "url")).withColumn("label", (F.col("listed") == "block").cast("double"))
     sample = stored(spark, sample.coalesce(1), "labelled-urls")
     known = sample.groupBy("suffix").agg(((F.sum("label") + SUFFIX_PRIOR / 2) / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_blocked"))
     encoded = lambda data: data.join(F.broadcast(known), "suffix", "left").fillna(0.5, ["suffix_blocked"])  # at most a row for each address of the sample
