@@ -39,11 +39,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one row of equal rows.
 
-    A document without id stays if no document of its group has one.
+    Of a group without any id, one document stays too.
     """
-    found = near_duplicates(spark, docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    missing = F.col("doc_id").isNull()
+    # Sorts documents without id last and tells them apart by their text.
+    key = F.struct(
+        missing.alias("missing"), F.coalesce("doc_id", F.lit("0").cast(docs.schema["doc_id"].dataType)).alias("id"),
+        F.when(missing, F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("text_hash"),
+    )
+    keyed = docs.withColumn("document_key", key)
+    found = near_duplicates(spark, keyed, "document_key")
+    first = found.where(F.col("document_key") == F.col("component_id")).select("document_key").distinct()
+    return keyed.join(first, "document_key", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

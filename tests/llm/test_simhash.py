@@ -76,3 +76,16 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(4, 2), (2, 2), (9, 2), (3, 1), (1, 1), (8, 1), (5, 5), (None, 2)}
     assert all(int(r.fingerprint, 16) == plain_fingerprint(dict(rows)[r.doc_id]) for r in found)
     assert near_duplicates(spark, docs.limit(0)).collect() == []
+
+
+def test_one_document_of_a_group_stays_with_or_without_ids(spark):
+    import corpus_pipeline
+
+    one, two = (" ".join(f"{word}{n}" for n in range(60)) for word in ("apple", "stone"))
+    rows = [(None, one), (None, one.upper()), (None, one), (None, two), (7, two.upper()), (9, two)]
+    long = " ".join(f"river{n}" for n in range(900))
+    edits = [long.replace(f"river{n} ", "lake ") for n in range(900)]
+    edited = next(text for text in edits if 0 < (fingerprint(long.encode()) ^ fingerprint(text.encode())) <= 15)
+    rows += [(None, long), (8, edited)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, one), (7, two), (8, edited)]
