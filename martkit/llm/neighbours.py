@@ -26,7 +26,7 @@ from martkit.llm.whitening import matrix, whole_vectors
 LEAST_COSINE = 0.95
 #: Reference points, chosen from up to ``SAMPLE`` distinct vectors, none of which are closer than ``APART``.
 REFERENCES, SAMPLE, APART = 512, 4096, 0.8
-#: How many of the nearest points describe a vector. With two shared, 97% of pairs at a cosine of 0.95 meet, 99.7% at 0.98.
+#: How many of the nearest points describe a vector. With two shared, 99.3% of pairs at a cosine of 0.95 meet and 99.9% at 0.98.
 NEAREST = 6
 BLOCK = 1024
 
