@@ -154,7 +154,12 @@ def compact_table(
     counted before it is returned; a difference raises an error.
     """
     refuse_overlap(spark, src, dst)
-    df = spark.read.parquet(src)
+    return compact_rows(spark.read.parquet(src), dst, sort_by, target_bytes, partition_col)
+
+
+def compact_rows(df: DataFrame, dst: str, sort_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES, partition_col: str = "month") -> DataFrame:
+    """As ``compact_table``, for the rows of any files that Spark has read."""
+    spark = df.sparkSession
     sizes = partition_sizes(df, partition_col)
     slices = [_sorted_by_range(df.where(F.col(partition_col).eqNullSafe(F.lit(value))), sort_by, file_count(size, target_bytes)) for value, size, _ in sizes]
     merged = functools.reduce(DataFrame.unionByName, slices) if slices else df.limit(0)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -55,3 +58,43 @@ def refuse_overlap(spark: SparkSession, src: str, dst: str) -> None:
     """Rewriting a table into itself deletes the files being read, so reject equal or nested paths up front."""
     if is_same_or_inside(spark, dst, src) or is_same_or_inside(spark, src, dst):
         raise ValueError(f"target {dst} overlaps source {src}; write to a distinct path")
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder; none when it does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole or not at all; False when the file exists already.
+
+    The text is written under another name and renamed without replacing, which the store must do in one step
+    (HDFS and local disks do).
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace_nothing = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), replace_nothing)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,10 +18,7 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app_name="martkit-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martkit-tests-"))
-    yield session
+    yield local_session(cores=8, shuffle_partitions=8, app_name="martkit-tests")
 
 
 @pytest.fixture(scope="session")
