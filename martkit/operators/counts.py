@@ -37,6 +37,21 @@ def repaired_copies(copies: DataFrame, copy_col: str = "host") -> DataFrame:
     return repeated.select(*copies.columns)
 
 
+def multiset_difference(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """One row ``(stored_rows, current_rows, missing_rows, extra_rows)``: how two tables with the same columns differ.
+
+    Rows compare in all columns, nulls equal; a row that one table holds more often differs by the surplus.
+    Equal rows are counted before they meet, so a frequent row is no more work than a rare one.
+    """
+    sides = stored.withColumn("side", F.lit(1)).union(current.withColumn("side", F.lit(-1)))
+    surplus = sides.groupBy(*stored.columns).agg(F.sum("side").alias("surplus"), F.count_if(F.col("side") == 1).alias("stored"), F.count_if(F.col("side") == -1).alias("current"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+    return surplus.agg(
+        total("stored").alias("stored_rows"), total("current").alias("current_rows"),
+        total(F.greatest(-F.col("surplus"), F.lit(0))).alias("missing_rows"), total(F.greatest("surplus", F.lit(0))).alias("extra_rows"),
+    )
+
+
 def table_row_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """``(table, rows)`` for named tables in the order given; an empty table gives 0.
 

@@ -109,6 +109,16 @@ def append_rows(
     return spark.read.schema(schema).parquet(target)
 
 
+def merged_by_key(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
+    """``newer`` and those rows of ``stored`` whose key it lacks: known keys are replaced, new ones added, others kept.
+
+    All rows of a key are replaced by all that ``newer`` has for it, repeats included. Rows of ``stored``
+    without a key stay.
+    """
+    kept = stored.join(newer.select(key).distinct(), key, "left_anti")
+    return kept.select(*stored.columns).unionByName(newer)
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database (namespace) if it is absent, at ``location`` when one is given."""
     clause = f" LOCATION '{location}'" if location else ""
