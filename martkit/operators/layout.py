@@ -51,19 +51,22 @@ def write_month_partitioned(
     month_col: str = "month",
     files: int | None = None,
     mode: str = "errorifexists",
+    rows_per_group: int | None = None,
 ) -> DataFrame:
     """Write ``df`` partitioned by ``yyyyMM`` of ``time_col``, each partition's files sorted by ``sort_by``.
 
     Rows are range-partitioned on ``(month, *sort_by)``: a month's rows form contiguous, non-overlapping
     files. The number of slices is left to adaptive execution, which coalesces the range shuffle to its
     advisory partition size; pass ``files`` to fix it. By default the target must not exist yet
-    (``mode`` takes Spark's save modes). Returns the written table.
+    (``mode`` takes Spark's save modes). ``rows_per_group`` bounds the row groups, the pieces of a file that a
+    filter can skip. Returns the written table.
     """
     spark = df.sparkSession
     out = df.withColumn(month_col, year_month(time_col))
     keys = [month_col, *sort_by]
+    options = {"parquet.block.row.count.limit": str(int(rows_per_group))} if rows_per_group else {}
     with session_conf(spark, WRITE_CONF):
-        _sorted_by_range(out, keys, files).write.mode(mode).partitionBy(month_col).parquet(path)
+        _sorted_by_range(out, keys, files).write.mode(mode).options(**options).partitionBy(month_col).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import ratio_half_even, scaled_half_even
@@ -56,6 +56,59 @@ def recent_failed_queries(log: DataFrame, k: int = 20) -> DataFrame:
     return latest.select("event_time", "type", "query_id", "query_duration_ms", "query")
 
 
+# Log row types of queries that ran, to their end or until they failed.
+RUN = (FINISHED, "ExceptionWhileProcessing")
+MINUTE, DAY = 60_000_000, 86_400_000_000  # in microseconds
+
+
+def query_load_timeline(log: DataFrame) -> DataFrame:
+    """``(minute, running_max, memory_max, ended_cnt, failed_cnt)`` for every UTC minute in which a query was running.
+
+    A query runs from its end time minus its duration to its end time, both included, so two that touch in one
+    instant overlap. ``running_max`` and ``memory_max`` are the most queries and the most memory at one instant
+    of the minute, ``ended_cnt`` and ``failed_cnt`` the queries that ended or failed in it. A row that was logged
+    twice counts once.
+
+    Starts and ends are changes of running sums. These are taken within each minute, whose changes are first added
+    up by instant, then over the minutes of a day, then over the days, so no task sees more than a minute's
+    instants, a day's minutes, or the list of days.
+    """
+    query = F.sha2("query", 256).alias("query")  # long statements need not be shuffled to be compared
+    runs = log.where(F.col("type").isin(*RUN)).select(*(query if c == "query" else c for c in log.columns)).distinct()
+    end, duration = F.unix_micros("event_time"), F.greatest(F.coalesce("query_duration_ms", F.lit(0)), F.lit(0)) * 1000
+    change = lambda at, running, memory, ended, failed: F.struct(
+        at.alias("at"), F.lit(running).cast("long").alias("running"), memory.cast("long").alias("memory"), F.lit(ended).cast("long").alias("ended"), failed.cast("long").alias("failed")
+    )
+    none, memory = F.lit(0), F.coalesce("memory_usage", F.lit(0))
+    changes = runs.select(F.inline(F.array(
+        change(end - duration, 1, memory, 0, none), change(end + 1, -1, -memory, 0, none), change(end, 0, none, 1, (F.col("type") != FINISHED).cast("int")),
+    ))).where("at IS NOT NULL")
+    day_of, minute_of = (F.col("at") - F.pmod("at", F.lit(size)) for size in (DAY, MINUTE))
+    days = changes.agg(F.min(day_of).alias("first"), F.max(day_of).alias("last")).where("first IS NOT NULL")
+    days = days.select(F.explode(F.sequence("first", "last", F.lit(DAY))).alias("day"))
+    minutes = days.select(F.explode(F.sequence("day", F.col("day") + (DAY - MINUTE), F.lit(MINUTE))).alias("at"))
+    quiet = minutes.select(F.inline(F.array(change(F.col("at"), 0, none, 0, none))))  # so that minutes without a change count too
+
+    sums = ("running", "memory", "ended", "failed")
+    instants = changes.unionByName(quiet).groupBy("at").agg(*(F.sum(c).alias(c) for c in sums)).withColumn("minute", minute_of)
+    so_far = Window.partitionBy("minute").orderBy("at")
+    instants = instants.select("minute", *sums, *(F.sum(c).over(so_far).alias(f"{c}_now") for c in sums[:2]))
+    per_minute = instants.groupBy("minute").agg(*(F.sum(c).alias(c) for c in sums), *(F.max(f"{c}_now").alias(f"{c}_max") for c in sums[:2]))
+    per_minute = per_minute.withColumn("day", F.col("minute") - F.pmod("minute", F.lit(DAY)))
+
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c, window: F.coalesce(F.sum(c).over(earlier(window)), F.lit(0))
+    per_day = per_minute.groupBy("day").agg(F.sum("running").alias("running"), F.sum("memory").alias("memory"))
+    per_day = per_day.select("day", *(before(c, Window.orderBy("day")).alias(f"{c}_day") for c in sums[:2]))  # a row for each day
+    in_day = Window.partitionBy("day").orderBy("minute")
+    carried = per_minute.select("*", *(before(c, in_day).alias(f"{c}_before") for c in sums[:2])).join(per_day, "day")
+    most = lambda c: F.col(f"{c}_day") + F.col(f"{c}_before") + F.col(f"{c}_max")
+    timeline = carried.select(
+        F.timestamp_micros("minute").alias("minute"), most("running").alias("running_max"), most("memory").alias("memory_max"), F.col("ended").alias("ended_cnt"), F.col("failed").alias("failed_cnt")
+    )
+    return timeline.where("running_max > 0").orderBy("minute")
+
+
 def query_run_summary(
     log: DataFrame, prefixes: Sequence[str] = RUN_PREFIXES, labels: Sequence[str] = RUN_LABELS
 ) -> DataFrame:
@@ -154,3 +207,22 @@ SELECT prefix, q, ms100::DOUBLE / 100 AS avg_ms, {readable_size_sql('mem0')} AS
        {readable_quantity_sql('rows0')} AS avg_read_rows, {readable_size_sql('bytes0')} AS avg_read_bytes
 FROM avgs ORDER BY prefix, q
 """
+
+QUERY_LOAD_TIMELINE_SQL = """
+WITH runs AS (
+  SELECT epoch_us(event_time) AS e, e - greatest(query_duration_ms, 0) * 1000 AS s, memory_usage AS m, type
+  FROM (SELECT DISTINCT * FROM query_log WHERE type IN ('QueryFinish', 'ExceptionWhileProcessing'))
+),
+minutes AS (SELECT unnest(range((SELECT min(s) // 60000000 FROM runs), (SELECT max(e) // 60000000 FROM runs) + 1)) AS minute),
+changes AS (
+  SELECT s AS t, 1 AS c, m FROM runs
+  UNION ALL SELECT e + 1, -1, -m FROM runs
+  UNION ALL SELECT minute * 60000000, 0, 0 FROM minutes
+),
+instants AS (SELECT t, sum(sum(c)) OVER (ORDER BY t) AS running, sum(sum(m)) OVER (ORDER BY t) AS memory FROM changes GROUP BY t),
+ended AS (SELECT e // 60000000 AS minute, count(*) AS n, count_if(type <> 'QueryFinish') AS failed FROM runs GROUP BY 1)
+SELECT make_timestamptz(minute * 60000000) AS minute, max(running)::BIGINT AS running_max, max(memory)::BIGINT AS memory_max,
+       coalesce(any_value(n), 0)::BIGINT AS ended_cnt, coalesce(any_value(failed), 0)::BIGINT AS failed_cnt
+FROM (SELECT t // 60000000 AS minute, running, memory FROM instants) LEFT JOIN ended USING (minute)
+GROUP BY minute HAVING max(running) > 0 ORDER BY minute
+"""

@@ -106,6 +106,13 @@ def metrics_month_partition_write_job(spark: SparkSession, tables_dir: str) -> D
     )
 
 
+def metrics_range_skipping_job(spark: SparkSession, tables_dir: str, start: str = "2025-12-01 00:00:00+00:00", end: str = "2025-12-08 00:00:00+00:00") -> DataFrame:
+    """Store the metric rows by month in row groups of 8192 rows and report what a filter on one week reads of each month."""
+    path = work_path(spark, "metrics_by_month")
+    layout.write_month_partitioned(read_table(spark, tables_dir, "metric_rows"), path, "dt_val", METRIC_SORT_KEY, rows_per_group=8192)
+    return storage.range_skipping_by_month(spark, path, "dt_val", start, end)
+
+
 def table_storage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, rows, row groups and sizes of the register, metric and contract-copy tables."""
     names = ("person_rows", "metric_rows", "contract_copies")

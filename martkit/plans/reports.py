@@ -57,6 +57,11 @@ def query_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.query_run_summary(read_table(spark, tables_dir, "query_log"))
 
 
+def query_load_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute by minute, how many queries of the log ran at once and how much memory they held."""
+    return logs.query_load_timeline(read_table(spark, tables_dir, "query_log"))
+
+
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most ten rows of three catalogue staging columns."""
     return scan_table(spark, table_path(tables_dir, "title_staging"), columns=("show_id", "title", "country"), limit=10)
