@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators._ordering import sort_bounded
@@ -37,6 +37,36 @@ def repaired_copies(copies: DataFrame, copy_col: str = "host") -> DataFrame:
     return repeated.select(*copies.columns)
 
 
+MINUTE = 60_000_000  # in microseconds
+
+
+def copy_difference_ranges(copies: DataFrame, label: str = "host", key: Sequence[str] = ("ts", "contractid", "userid"), time_col: str = "ts") -> DataFrame:
+    """``(host, range_start, range_end, missing_rows)``: runs of minutes in each of which a copy lacks events.
+
+    A copy lacks an event as often as the fullest copy holds it more. First every copy gives a digest of each
+    minute, a row count and two checksums that count repeats. Where all digests of a minute agree, so do its
+    events; only minutes that differ are compared event by event. Copies in sync are thus compared by one small
+    row for each minute.
+    """
+    at = F.unix_micros(time_col)
+    events = copies.select(label, *key, (at - F.pmod(at, F.lit(MINUTE))).alias("minute"))
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *key).cast("decimal(38,0)"))
+    digests = events.groupBy(label, "minute").agg(F.count("*").alias("rows"), total(1).alias("a"), total(2).alias("b"))
+    hosts = copies.agg(F.collect_set(label)).scalar()  # the names of the copies
+    compared = digests.groupBy("minute").agg(F.count("*").alias("hosts"), F.count_distinct("rows", "a", "b").alias("digests"))
+    differing = compared.where((F.col("digests") > 1) | (F.col("hosts") < F.size(hosts))).select("minute")
+    held = events.join(differing, "minute", "left_semi").groupBy("minute", *key, label).agg(F.count("*").alias("times"))
+    fullest = held.groupBy("minute", *key).agg(F.max("times").alias("times")).groupBy("minute").agg(F.sum("times").alias("full"))
+    lacking = fullest.select("minute", "full", F.explode(hosts).alias(label)).join(digests.select(label, "minute", "rows"), [label, "minute"], "left")
+    lacking = lacking.select(label, "minute", (F.col("full") - F.coalesce("rows", F.lit(0))).alias("missing")).where("missing > 0")
+    place = F.row_number().over(Window.partitionBy(label).orderBy("minute"))  # over minutes, not events
+    runs = lacking.withColumn("run", F.col("minute") - place.cast("long") * F.lit(MINUTE)).groupBy(label, "run")
+    found = runs.agg(F.min("minute").alias("first"), F.max("minute").alias("last"), F.sum("missing").alias("missing_rows"))
+    return found.select(
+        label, F.timestamp_micros("first").alias("range_start"), F.timestamp_micros(F.col("last") + MINUTE).alias("range_end"), "missing_rows"
+    ).orderBy(label, "range_start")
+
+
 def multiset_difference(stored: DataFrame, current: DataFrame) -> DataFrame:
     """One row ``(stored_rows, current_rows, missing_rows, extra_rows)``: how two tables with the same columns differ.
 
@@ -109,3 +139,18 @@ fullest AS (SELECT ts, contractid, userid, max(times) AS times FROM held GROUP B
 SELECT host, ts, contractid, userid
 FROM (SELECT *, unnest(range(times)) AS occurrence FROM fullest), (SELECT DISTINCT host FROM contract_copies)
 """
+
+COPY_DIFFERENCE_RANGES_SQL = """
+WITH held AS (SELECT host, ts, contractid, userid, count(*) AS times FROM contract_copies GROUP BY ALL),
+fullest AS (SELECT ts, contractid, userid, max(times) AS times FROM held GROUP BY ALL),
+lacking AS (
+  SELECT h.host, epoch_us(f.ts) // 60000000 AS minute, sum(f.times - coalesce(held.times, 0)) AS missing
+  FROM fullest f CROSS JOIN (SELECT DISTINCT host FROM contract_copies) h
+  LEFT JOIN held ON held.host = h.host AND held.ts = f.ts AND held.contractid = f.contractid AND held.userid = f.userid
+  GROUP BY ALL HAVING missing > 0
+),
+runs AS (SELECT *, minute - row_number() OVER (PARTITION BY host ORDER BY minute) AS run FROM lacking)
+SELECT host, make_timestamptz(min(minute) * 60000000) AS range_start, make_timestamptz((max(minute) + 1) * 60000000) AS range_end,
+       sum(missing)::BIGINT AS missing_rows
+FROM runs GROUP BY host, run ORDER BY host, range_start
+"""

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import functools
 import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import year_month
@@ -96,6 +97,53 @@ def recluster_table(
     return spark.read.parquet(dst)
 
 
+#: Most slices of one column are 2 to this power; more would not let a filter on it skip noticeably more.
+MOST_SLICE_BITS = 6
+BOUNDARY_SAMPLE = 100_000
+
+
+def _slice_boundaries(df: DataFrame, columns: Sequence[str], slices: int, rows: int) -> dict[str, list]:
+    """For each column, values that cut the rows into about equal slices, from a sample of up to ``BOUNDARY_SAMPLE`` rows or so."""
+    sample = df.select(*columns).sample(min(1.0, BOUNDARY_SAMPLE / max(rows, 1)), seed=1).toPandas()
+    found = {}
+    for column in columns:
+        values = sorted(value for value in sample[column] if value is not None)
+        found[column] = sorted({values[len(values) * n // slices] for n in range(1, slices)}) if values else []
+    return found
+
+
+def _curve_position(boundaries: dict[str, list], bits: int) -> Column:
+    """The place of a row on a Z-order curve: the bits of its slice in each column, taken in turn."""
+    place = F.lit(0)
+    for n, (column, values) in enumerate(boundaries.items()):
+        number = functools.reduce(operator.add, ((F.col(column) >= F.lit(value)).cast("int") for value in values), F.lit(0))
+        for bit in range(bits):
+            place += F.shiftleft(F.shiftright(F.coalesce(number, F.lit(0)), bit).bitwiseAND(1), bit * len(boundaries) + len(boundaries) - 1 - n)
+    return place
+
+
+def cluster_table(
+    spark: SparkSession, src: str, dst: str, columns: Sequence[str], rows_per_group: int = 8192, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Copy a table so that a filter on any one of several columns skips most of it.
+
+    Sorting helps filters on the leading column only. Here every column is cut into slices with about equally many
+    rows, and rows are sorted along a Z-order curve through the grid of slices, so neighbouring rows are close
+    in all columns and each row group covers a small range of each. Rows are unchanged, repeats included; rows
+    without a value lie in the first slice. Refuses a target equal to or inside the source.
+    """
+    refuse_overlap(spark, src, dst)
+    df = spark.read.parquet(src)
+    rows = df.count()
+    bits = min(MOST_SLICE_BITS, max(1, math.ceil(math.log2(max(2, rows / rows_per_group)) / len(columns))))
+    place = _curve_position(_slice_boundaries(df, columns, 1 << bits, rows), bits)
+    files = file_count(folder_bytes(spark, src), target_bytes)
+    with session_conf(spark, WRITE_CONF):
+        ranged = _sorted_by_range(df.withColumn("curve_position", place), ["curve_position", *columns], files)
+        ranged.drop("curve_position").write.mode("errorifexists").option("parquet.block.row.count.limit", str(int(rows_per_group))).parquet(dst)
+    return spark.read.parquet(dst)
+
+
 def recompress_table(
     spark: SparkSession,
     src: str,

@@ -46,6 +46,17 @@ def person_table_recompress_job(spark: SparkSession, tables_dir: str) -> DataFra
     return recompress_persons(spark, opt, work_path(spark, "person_codec"))
 
 
+# A filter on birth date alone and one on region alone.
+TWO_WAY_FILTERS = {"birth": {"date_birth": ("between", "2000-01-01", "2000-01-31")}, "region": {"region": ("in", ("80",))}}
+
+
+def person_table_two_way_cluster_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the person register clustered by region and birth date at once, and report what a filter on each reads."""
+    target = target or work_path(spark, "persons_clustered")
+    layout.cluster_table(spark, table_path(tables_dir, "person_rows"), target, ("region", "date_birth"))
+    return storage.skipping_report(spark, target, TWO_WAY_FILTERS)
+
+
 def compression_savings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored size of the reclustered register before and after recompression, with the share saved."""
     opt, codec = work_path(spark, "person_opt"), work_path(spark, "person_codec")

@@ -72,6 +72,11 @@ def copy_missing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.copy_missing_events(read_table(spark, tables_dir, "contract_copies"))
 
 
+def copy_difference_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact time ranges in which a copy of the contract-event table lacks events, to send only those again."""
+    return counts.copy_difference_ranges(read_table(spark, tables_dir, "contract_copies"))
+
+
 def redelivered_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert batches of the ingest table that repeat rows an earlier batch delivered."""
     return arrivals.redelivered_batches(read_table(spark, tables_dir, "ingest_rows"))
