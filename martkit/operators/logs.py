@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import ratio_half_even, scaled_half_even
@@ -109,6 +109,43 @@ def query_load_timeline(log: DataFrame) -> DataFrame:
     return timeline.where("running_max > 0").orderBy("minute")
 
 
+# What makes a query's shape out of its text, in this order: quoted texts (a doubled quote or a backslash with its
+# next character doesn't end one), numbers, white space, lists of values, and lists of rows.
+SHAPE_STEPS = (
+    (r"(?s)'(?:[^'\\]++|''|\\.)*+(?:'|\\?\z)", "?"),
+    (r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?", "?"),
+    (r"[ \t\r\n]+", " "),
+    (r"^ | $", ""),
+    (r"\?(?: *, *\?)++", "?"),
+    (r"\(\?\)(?: *, *\(\?\))++", "(?)"),
+)
+
+
+def query_shape(query: Column | str) -> Column:
+    """The text of a query without its literals, so that queries which differ only in these look the same."""
+    shape = F.col(query) if isinstance(query, str) else query
+    for pattern, replacement in SHAPE_STEPS:
+        shape = F.regexp_replace(shape, pattern, replacement)
+    return shape
+
+
+def query_digest(log: DataFrame) -> DataFrame:
+    """``(shape, runs_cnt, failed_cnt, total_ms, p95_ms)`` per query shape, the most expensive first.
+
+    Counts queries that ran, to their end or until they failed; a row that was logged twice counts once. ``p95_ms``
+    is the shortest duration that 95% of the shape's runs don't exceed, taken from its distinct durations.
+    """
+    text = [F.sha2("query", 256).alias("query"), query_shape("query").alias("shape")]
+    runs = log.where(F.col("type").isin(*RUN)).select(*(c for c in log.columns if c != "query"), *text).distinct()
+    durations = runs.groupBy("shape", F.col("query_duration_ms").alias("ms")).agg(F.count("*").alias("runs"), F.count_if(F.col("type") != FINISHED).alias("failed"))
+    shape = Window.partitionBy("shape")
+    reached = 100 * F.sum("runs").over(shape.orderBy("ms")) >= 95 * F.sum("runs").over(shape)
+    digest = durations.withColumn("reached", reached).groupBy("shape").agg(
+        F.sum("runs").alias("runs_cnt"), F.sum("failed").alias("failed_cnt"), F.sum(F.col("ms") * F.col("runs")).alias("total_ms"), F.min(F.when(F.col("reached"), F.col("ms"))).alias("p95_ms")
+    )
+    return digest.orderBy(F.desc("total_ms"), "shape")
+
+
 def query_run_summary(
     log: DataFrame, prefixes: Sequence[str] = RUN_PREFIXES, labels: Sequence[str] = RUN_LABELS
 ) -> DataFrame:
@@ -226,3 +263,17 @@ SELECT make_timestamptz(minute * 60000000) AS minute, max(running)::BIGINT AS ru
 FROM (SELECT t // 60000000 AS minute, running, memory FROM instants) LEFT JOIN ended USING (minute)
 GROUP BY minute HAVING max(running) > 0 ORDER BY minute
 """
+
+QUERY_DIGEST_SQL = r"""
+WITH runs AS (SELECT DISTINCT * FROM query_log WHERE type IN ('QueryFinish', 'ExceptionWhileProcessing')),
+plain AS (
+  SELECT *, regexp_replace(regexp_replace(query, $$'([^'\\]|''|\\.)*('|\\?$)$$, '?', 'gs'), '(^|[^A-Za-z0-9_])[0-9]+(\.[0-9]+)?', '\1?', 'g') AS text FROM runs
+),
+shaped AS (
+  SELECT *, regexp_replace(regexp_replace(trim(regexp_replace(text, '[ \t\r\n]+', ' ', 'g'), ' '), '\?( *, *\?)+', '?', 'g'), '\(\?\)( *, *\(\?\))+', '(?)', 'g') AS shape
+  FROM plain
+)
+SELECT shape, count(*)::BIGINT AS runs_cnt, count_if(type <> 'QueryFinish')::BIGINT AS failed_cnt, sum(query_duration_ms)::BIGINT AS total_ms,
+       list_sort(list(query_duration_ms))[(95 * count(*) + 99) // 100] AS p95_ms
+FROM shaped GROUP BY shape ORDER BY total_ms DESC, shape
+"""

@@ -62,6 +62,11 @@ def query_load_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.query_load_timeline(read_table(spark, tables_dir, "query_log"))
 
 
+def query_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The query log by query shape, literals left out: runs, failures and durations, the most expensive first."""
+    return logs.query_digest(read_table(spark, tables_dir, "query_log"))
+
+
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most ten rows of three catalogue staging columns."""
     return scan_table(spark, table_path(tables_dir, "title_staging"), columns=("show_id", "title", "country"), limit=10)

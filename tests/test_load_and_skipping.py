@@ -9,7 +9,7 @@ import random
 import pyarrow.parquet as pq
 
 from martkit.operators.layout import write_month_partitioned
-from martkit.operators.logs import query_load_timeline
+from martkit.operators.logs import query_digest, query_load_timeline, query_shape
 from martkit.operators.storage import range_skipping_by_month
 
 UTC = dt.timezone.utc
@@ -67,3 +67,17 @@ def test_row_groups_that_a_time_filter_reads(spark, scratch):
     found = range_skipping_by_month(spark, path, "at", low.isoformat(), high.isoformat()).collect()
     assert [tuple(r) for r in found] == [(month, *totals) for month, totals in sorted(expected.items())]
     assert 0 < sum(r.rows_read for r in found) < 1000 and found[0].month == 202510 and found[0].row_groups_read == 0
+
+
+def test_query_shapes_and_their_durations(spark):
+    shapes = {
+        "SELECT  a1, 12.5\n FROM t2 WHERE x = 'it''s' AND y='a\\'b' ": "SELECT a1, ? FROM t2 WHERE x = ? AND y=?",
+        "INSERT INTO t VALUES (1, 'a', 2.5),\t(3,'b' , 4)": "INSERT INTO t VALUES (?)",
+        "f(1 ,2) + 'open\nend 5": "f(?) + ?", "v_1 -3 '' x": "v_1 -? ? x", "'" + "ab\\'''" * 50_000 + "'": "?", "tail '\\": "tail ?", "": "",
+    }
+    found = spark.createDataFrame([(q,) for q in shapes], "query string").select("query", query_shape("query").alias("shape")).collect()
+    assert {r.query: r.shape for r in found} == shapes
+    at = dt.datetime(2025, 12, 14, tzinfo=UTC)
+    rows = [(at, f"q{n}", "QueryFinish", n, 0, f"SELECT {n}") for n in range(1, 21)] + [(at, "q1", "QueryFinish", 1, 0, "SELECT 1")]
+    rows += [(at, "slow", "ExceptionWhileProcessing", 500, 0, "SELECT x"), (at, "start", "QueryStart", 0, 0, "SELECT x")]
+    assert [tuple(r) for r in query_digest(spark.createDataFrame(rows, LOG_SCHEMA)).collect()] == [("SELECT x", 1, 1, 500, 500), ("SELECT ?", 20, 0, 210, 19)]
