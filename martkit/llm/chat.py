@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 Turn = tuple[str, str]
-#: Turns rendered together at first. Beyond that, rendering starts anew from the latest turn, so that a long
-#: conversation takes time in proportion to its length; whole renderings then show whether that was right.
-RENDERED_TOGETHER = 8
 #: Rows returned at once.
 BATCH_TURNS = 1000
 
@@ -56,29 +53,31 @@ def read_turn(formatted: str) -> Turn:
     return "assistant", unescape(formatted[: -len("</s>")])
 
 
-def added_parts(turns: Sequence[Turn], render: Callable[[list[Turn]], str]) -> list[str | None]:
+def added_parts(turns: Sequence[Turn], render: Callable[[list[Turn]], str], together: int | None = None) -> list[str | None]:
     """What each turn adds to the rendered conversation; None from the turn on that changes what stood before.
 
-    The parts of a long conversation are found a few turns at a time and compared with the whole rendering, at
-    turn counts that double and at the end. Where they differ, every turn is rendered with all turns before it.
+    Every turn is rendered with all turns before it, in time that grows with the square of their number. For a
+    template known not to change a turn and change it back later, ``together`` saves that: the parts of longer
+    conversations are then found so many turns at a time (two at least) and compared with the whole rendering at
+    turn counts that double and at the end.
     """
-    if len(turns) > RENDERED_TOGETHER:
+    if together and len(turns) > together:
         try:
-            parts = _parts_of_excerpts(turns, render)
+            parts = _parts_of_excerpts(turns, render, together)
         except Exception:  # a template may refuse a conversation that starts halfway
             parts = [None]
         counts = [len(turns)]
-        while counts[-1] > 2 * RENDERED_TOGETHER:
+        while counts[-1] > 2 * together:
             counts.append(counts[-1] // 2)
         if None not in parts and all(render(list(turns[:n])) == "".join(parts[:n]) for n in reversed(counts)):
             return parts
     return _parts_of_prefixes(turns, render)
 
 
-def _parts_of_excerpts(turns: Sequence[Turn], render: Callable[[list[Turn]], str]) -> list[str | None]:
-    parts = _parts_of_prefixes(turns[:RENDERED_TOGETHER], render)
+def _parts_of_excerpts(turns: Sequence[Turn], render: Callable[[list[Turn]], str], together: int) -> list[str | None]:
+    parts = _parts_of_prefixes(turns[:together], render)
     while len(parts) < len(turns) and parts[-1] is not None:
-        parts += _parts_of_prefixes(turns[len(parts) - 1 : len(parts) - 1 + RENDERED_TOGETHER], render)[1:]
+        parts += _parts_of_prefixes(turns[len(parts) - 1 : len(parts) - 1 + together], render)[1:]
     return parts
 
 
@@ -95,13 +94,13 @@ def _parts_of_prefixes(turns: Sequence[Turn], render: Callable[[list[Turn]], str
 
 def format_turns(
     turns: DataFrame, render: Callable[[list[Turn]], str] = render_instructions,
-    id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text",
+    id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text", together: int | None = None,
 ) -> DataFrame:
     """``(id, position, start, formatted)`` for every row: its turn as rendered, and where that starts in the conversation.
 
     Turns are ordered by turn number, equal ones by role and text; a null role or text counts as empty and
     rows without id form one conversation. ``start`` and ``formatted`` are null from the turn on at which the
-    template changes earlier output. One conversation at a time is held in a task, since a template reads it whole.
+    template changes earlier output; ``together`` is that of ``added_parts``. One conversation at a time is held in a task, since a template reads it whole.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +108,7 @@ def format_turns(
         out = []
         for conversation, own in itertools.groupby(rows, key=lambda row: row[0]):
             start = 0
-            for position, added in enumerate(added_parts([(role or "", text or "") for _, role, text in own], render)):
+            for position, added in enumerate(added_parts([(role or "", text or "") for _, role, text in own], render, together)):
                 out.append((conversation, position, None if added is None else start, added))
                 start += len(added or "")
                 if len(out) == BATCH_TURNS:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm import chat
@@ -29,12 +30,20 @@ def test_a_template_that_changes_earlier_turns_is_found():
     assert list(chat.added_parts([("user", "a"), ("user", "b"), ("user", "c")], last_only)) == ["<a>", None, None]
 
 
-def test_long_conversations_are_rendered_as_a_whole():
+def test_a_change_that_is_taken_back_is_found():
+    """The first turn is shortened while there are 25 to 30 turns, and stands in full again afterwards."""
+    turns = [("user", f"t{n}") for n in range(60)]
+    for_a_while = lambda turns: "".join(f"<{'-' if 25 <= len(turns) <= 30 and n == 0 else text}>" for n, (_, text) in enumerate(turns))
+    assert chat.added_parts(turns, for_a_while) == [f"<t{n}>" for n in range(24)] + [None] * 36
+
+
+@pytest.mark.parametrize("together", [None, 8])
+def test_long_conversations_are_rendered_as_a_whole(together):
     turns = [("user" if n % 2 == 0 else "assistant", f"t{n}") for n in range(40)]
     shortened = lambda turns: "".join(f"<{'-' if len(turns) > 12 and n == 0 else text}>" for n, (_, text) in enumerate(turns))
-    assert chat.added_parts(turns, shortened) == [f"<t{n}>" for n in range(12)] + [None] * 28
+    assert chat.added_parts(turns, shortened, together) == [f"<t{n}>" for n in range(12)] + [None] * 28
     numbered = lambda turns: "".join(f"<{n}:{text}>" for n, (_, text) in enumerate(turns))
-    assert chat.added_parts(turns, numbered) == [f"<{n}:t{n}>" for n in range(40)]
+    assert chat.added_parts(turns, numbered, together) == [f"<{n}:t{n}>" for n in range(40)]
 
     def user_first(turns):
         if turns and turns[0][0] != "user":
@@ -42,8 +51,8 @@ def test_long_conversations_are_rendered_as_a_whole():
         return "".join(f"<{text}>" for _, text in turns)
 
     for first in (0, 2):
-        assert chat.added_parts(turns[first:], user_first) == [f"<t{n}>" for n in range(first, 40)]
-    assert chat.added_parts([turns[0], *turns], user_first) == ["<t0>", *(f"<t{n}>" for n in range(40))]
+        assert chat.added_parts(turns[first:], user_first, together) == [f"<t{n}>" for n in range(first, 40)]
+    assert chat.added_parts([turns[0], *turns], user_first, together) == ["<t0>", *(f"<t{n}>" for n in range(40))]
 
 
 def test_conversations_with_odd_rows(spark):
