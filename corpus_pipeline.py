@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before it kept, written as Parquet and read again, so a lost executor costs
-no finished stage. All but the last return the columns of the documents table.
+no finished stage. All but the last return the columns they are given, further ones included, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ from martkit.llm.repeats import remove_repeats
 from martkit.llm.simhash import near_duplicates
 
 
-def _with_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    """``docs`` with another text, and with its length in ``n_chars`` if there is such a column."""
-    docs = docs.withColumn("text", text)
-    return (docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs).select(*columns)
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, and all columns but the text in ``row``, where no operator's own columns can replace them."""
+    return docs.select("doc_id", "text", F.struct(*(name for name in docs.columns if name != "text")).alias("row"))
+
+
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The documents set aside in ``row`` with another text, and with its length in ``n_chars`` if there is such a column."""
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    return rows.select("row", text.alias("new_text")).select(*(new.get(name, F.col("row")[name]).alias(name) for name in columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and documents that are short, repetitive or lose too much that way."""
-    return _with_text(judged(docs).where("quality.kept"), F.col("quality.cleaned"), docs.columns)
+    return _with_text(judged(_set_aside(docs)).where("quality.kept"), F.col("quality.cleaned"), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,17 +52,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         missing.alias("missing"), F.coalesce("doc_id", F.lit("0").cast(docs.schema["doc_id"].dataType)).alias("id"),
         F.when(missing, F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("text_hash"),
     )
-    keyed = docs.withColumn("document_key", key)
-    found = near_duplicates(spark, keyed, "document_key")
-    first = found.where(F.col("document_key") == F.col("component_id")).select("document_key").distinct()
-    return keyed.join(first, "document_key", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    name = max(docs.columns, key=len) + "_key"  # longer than every name in use
+    keyed = docs.withColumn(name, key)
+    found = near_duplicates(spark, keyed, name)
+    first = found.where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return keyed.join(first, name, "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too; characters cut in part go, and so do documents left empty."""
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    return _with_text(remove_repeats(docs).where("n_removed < n_bytes"), whole, docs.columns)
+    return _with_text(remove_repeats(_set_aside(docs)).where("n_removed < n_bytes"), whole, docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
