@@ -22,7 +22,7 @@ DIMENSIONS = 16
 SUBWORD_BYTES = (2, 3, 4)
 #: Bound of the training sample: texts a language, and characters a text (longer ones are not sampled).
 SAMPLE_TEXTS = 500
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 5_000
 UNKNOWN = "und"
 
 
@@ -127,14 +127,17 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> LanguageModel:
     """Fit a model on up to about ``SAMPLE_TEXTS`` rows a language, drawn by a hash of their id.
 
-    Rows without text or label teach nothing. The id only draws the sample.
+    Of longer texts a stretch of ``SAMPLE_CHARS`` characters is learnt, anywhere in the text, so a language with long
+    texts alone is learnt too. Rows without text or label teach nothing. The id only draws the sample.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     chosen = F.lit(False)
     for label, n in rows.groupBy("label").count().collect():
         chosen |= (F.col("label") == label) & (draw < int(min(1, SAMPLE_TEXTS / n) * (1 << 30)))
-    sample = rows.where(chosen & (F.length("text") <= SAMPLE_CHARS)).orderBy(draw, "text").limit(2 * SAMPLE_TEXTS * 64).select("text", "label").toPandas()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    stretch = F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    sample = rows.where(chosen).select("id", stretch, "label").orderBy(draw, "text").limit(2 * SAMPLE_TEXTS * 64).select("text", "label").toPandas()
     return fit(sample["text"].tolist(), sample["label"].tolist())
 
 

@@ -24,18 +24,21 @@ NAVIGATION = r"\s[|>»›·•]\s[^|>»›·•]*\s[|>»›·•]\s[^|>»›·
 #: Marks that prose uses rarely; a line in which they make up over a tenth is decoration, code or shouting.
 MARKS = r"[#*$%&|<>=~^_{}\[\]\\!]"
 MOST_MARKS = 0.1
-#: Notices of web pages, looked for in lines of up to BOILERPLATE_CHARS characters.
+#: Notices, copyright marks and addresses of web pages. A line fails if they make up at least BOILERPLATE_SHARE of it,
+#: so prose that happens to say "read more" stays.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|privacy policy|terms of (use|service)|cookie (policy|settings)|we use cookies|enable javascript"
     r"|click here|read more|sign up|log in|subscribe to our|share on|powered by|back to top|skip to content)\b"
+    r"|(©|\(c\)) ?(19|20)[0-9]{2}|\bhttps?://[^ ]+"
 )
-BOILERPLATE_CHARS = 160
+BOILERPLATE_SHARE = 0.3
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or mostly marks. Empty lines pass."""
-    marks = F.length(line) - F.length(F.regexp_replace(line, MARKS, ""))
-    return line.rlike(NAVIGATION) | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)) | (marks > MOST_MARKS * F.length(line))
+    found = lambda pattern: F.length(line) - F.length(F.regexp_replace(line, pattern, ""))
+    boilerplate = line.rlike(BOILERPLATE) & (found(BOILERPLATE) >= BOILERPLATE_SHARE * F.length(line))
+    return line.rlike(NAVIGATION) | boilerplate | (found(MARKS) > MOST_MARKS * F.length(line))
 
 
 def words_in_repeats(words: Column) -> Column:
@@ -59,7 +62,8 @@ def judged(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with a struct ``quality`` that measures and judges each text, row by row.
 
     Its fields are ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept`` and
-    ``cleaned``, the text without its failing lines. A null text has no words and fails.
+    ``cleaned``, the text without its failing lines. A null text has no words and fails. A column of ``docs`` that
+    is named ``quality`` already is replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     parts = docs.withColumn("quality", F.struct(text.alias("text"), F.split(text, f"[{SPACE}]+").alias("split"), F.split(text, "\n").alias("lines")))

@@ -40,3 +40,10 @@ def test_rows_without_letters_or_labels(spark):
     assert all(found[i][0] == lang for i, _, lang in rows)
     untaught = language.train(docs.where(F.lit(False)))
     assert untaught.predict("yes")[0] == "und"
+
+
+def test_a_language_with_long_texts_alone_is_learnt(spark):
+    # made-up two-word languages
+    rows = [(n, "oui non " * 4000, "fr") for n in range(30)] + [(100 + n, "yes no " * (n % 5 + 1), "en") for n in range(30)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict("oui non")[0] == "fr" and model.predict("yes no yes")[0] == "en"

@@ -42,3 +42,11 @@ def test_stages_take_missing_values_and_empty_tables(spark):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, table, "").collect()
     assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs.where("length(text) > 0"), "").collect()] == [1]
+
+
+def test_columns_named_like_those_of_the_operators_stay(spark):
+    words = " ".join(f"word{n}" for n in range(400))
+    names = ["quality", "kept", "n_bytes", "n_removed", "n_spans", "row", "new_text", "document_key", "component_id", "fingerprint"]
+    docs = spark.createDataFrame([(1, words, *range(10)), (2, words[::-1], *range(10))], ["doc_id", "text", *names])
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == sorted(map(tuple, docs.collect()))

@@ -88,3 +88,12 @@ def test_lines_are_removed_before_documents_are_judged(spark):
     found = {r.doc_id: r.quality for r in quality.judged(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].cleaned == found[2].cleaned == body and found[1].kept and found[2].kept
     assert not found[3].kept and found[3].cleaned == "" and not found[4].kept
+
+
+def test_boilerplate_lines_of_any_length_fail_and_prose_stays(spark):
+    lines = {
+        "Read more": False, "Click here to subscribe to our letter": False, "© 2021": False, "https://example.com/a?b=1": False, "We use cookies. Privacy policy. " * 20: False,
+        "To log in, take the password that came by post.": True, "Those who read more than one book a week know the feeling well.": True, "See https://example.com for the whole story of the old mill by the river.": True,
+    }
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", quality.line_fails(F.col("line")).alias("fails")).collect()
+    assert {r.line: not r.fails for r in found} == lines
