@@ -29,7 +29,7 @@ CROWDED = 2000
 NO_ID = np.iinfo(np.int64).max
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-BYTE_CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_CODES, OTHER_CODES = np.random.default_rng(1).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 
 
 class Stretches(NamedTuple):
@@ -78,9 +78,9 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, dtype=np.uint64))
 
 
-def _text_hashes(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _text_hashes(raw: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """A hash of each text ``raw[start : start + length]``, from running sums that wrap around."""
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[raw] * _powers(BASE, len(raw)), dtype=np.uint64)])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[raw] * _powers(BASE, len(raw)), dtype=np.uint64)])
     return _mixed((sums[starts + lengths] - sums[starts]) * _powers(INVERSE, len(raw) + 1)[starts]) if len(starts) else np.empty(0, np.uint64)
 
 
@@ -104,23 +104,35 @@ def _read(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(value, dtype=kind) for value in column.to_pylist()]
 
 
-def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each suffix in sorted order, and each suffix's place in it, by doubling the length compared."""
+def _suffix_order(symbols: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each suffix in sorted order, and each suffix's place in it, by doubling the length compared.
+
+    ``stop`` holds for each symbol where its text ends. The ends of texts differ from each other, in the texts'
+    order, so no comparison goes on into the next text. Only suffixes that are still equal are sorted again.
+    """
     size, step = len(symbols), 7  # so many symbols of nine bits fit into one number
     padded = np.concatenate([symbols, np.zeros(step, dtype=np.int64)])
     key = np.zeros(size, dtype=np.int64)
     for n in range(step):
         key = key << 9 | padded[n : n + size]
-    while True:
-        order = np.argsort(key)
-        in_order = key[order]
-        rank = np.empty(size, dtype=np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(in_order[1:] != in_order[:-1])])
-        if rank[order[-1]] == size - 1:
-            return order, rank
-        key = rank << 32
-        key[:-step] |= rank[step:] + 1
+    beyond = np.maximum(step - 1 - (stop - np.arange(size)), 0)
+    key = key >> 9 * beyond << 9 * beyond
+    ends = np.flatnonzero(symbols == 0)
+    key[ends] = np.arange(len(ends))
+    order, rank, places = np.empty(size, dtype=np.int64), np.empty(size, dtype=np.int64), np.arange(size)
+    members = places
+    while len(places):
+        by_key = np.argsort(key)
+        members, key = members[by_key], key[by_key]
+        order[places] = members
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        first = places[np.maximum.accumulate(np.where(new[:-1], np.arange(len(places)), 0))]
+        rank[members] = first
+        tied = ~(new[:-1] & new[1:])
+        places, members = places[tied], members[tied]
+        key = first[tied] << 32 | rank[np.minimum(members + step, stop[members])]
         step *= 2
+    return order, rank
 
 
 def equal_passages(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
@@ -129,12 +141,12 @@ def equal_passages(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     stops = np.cumsum(lengths + 1) - 1
     symbols = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + 1
     symbols[stops] = 0  # below all bytes, so that no passage is found across two texts
-    order, rank = _suffix_order(symbols)
+    order, rank = _suffix_order(symbols, np.repeat(stops, lengths + 1))
     transform = symbols[order - 1].astype(np.uint16)
     # Row i of the suffix order is the suffix at row back[i], with one symbol more in front.
     back = np.argsort(transform, kind="stable").astype(np.int32)
     first = transform[back]
-    border = np.concatenate([[True], first[1:] != first[:-1]])  # common prefix with the row before shorter than the level
+    border = np.concatenate([[True], first[1:] != first[:-1]]) | (first == 0)  # common prefix with the row before shorter than the level
     open_ = np.flatnonzero(~border).astype(np.int32)
     here, before = back[open_], back[open_ - 1]
     for _ in range(LENGTH - 1):
@@ -283,12 +295,15 @@ def _tags(keys: np.ndarray) -> bytes:
 
 
 def _one_by_one(found: Stretches, full: np.ndarray, raw: np.ndarray) -> Stretches:
-    """Stretches under crowded keys as single passages, each keyed by the hash of its own text."""
+    """Stretches under crowded keys as single passages, each keyed by a hash of its own text.
+
+    It is not the hash that texts under one key are told apart by: equal passages agree in both, 128 bits.
+    """
     some = found.take(full)
     nth = np.arange(some.passages.sum()) - np.repeat(np.cumsum(some.passages) - some.passages, some.passages)
     start = np.repeat(some.start, some.passages) + nth
-    text = _text_hashes(raw, start, np.full(len(start), LENGTH))
-    single = Stretches(np.repeat(some.row, some.passages), start, np.ones(len(start), dtype=np.int64), text, text)
+    key, text = (_text_hashes(raw, start, np.full(len(start), LENGTH), codes) for codes in (OTHER_CODES, BYTE_CODES))
+    single = Stretches(np.repeat(some.row, some.passages), start, np.ones(len(start), dtype=np.int64), key, text)
     return Stretches(*map(np.concatenate, zip(found.take(~full), single)))
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.llm.repeats import LENGTH, remove_repeats
+from martkit.llm.repeats import LENGTH, equal_passages, remove_repeats
 
 
 def plain(rows):
@@ -51,3 +52,16 @@ def test_stored_documents(spark, sf001):
     found = {r.doc_id: r for r in remove_repeats(docs, block_bytes=50_000).collect()}
     assert [(bytes(found[i].kept), found[i].n_bytes, found[i].n_removed, found[i].n_spans) for i, _ in rows] == list(plain(rows))
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_suffix_order_finds_equal_passages_of_periodic_and_nested_texts():
+    rng = random.Random(4)
+    for _ in range(40):
+        base = [bytes(rng.choices(b"ab\0", k=rng.randrange(1, 30))) * 9 for _ in range(3)]
+        texts = [(text := rng.choice(base))[rng.randrange(9) :] + text[: rng.randrange(60)] for _ in range(rng.randrange(1, 12))]
+        owners = np.array(rng.sample(range(99), len(texts)))
+        passages = [(text[at : at + LENGTH], owner) for text, owner in zip(texts, owners) for at in range(len(text) - LENGTH + 1)]
+        smallest = {}
+        for passage, owner in passages:
+            smallest[passage] = min(owner, smallest.get(passage, owner))
+        assert equal_passages(texts, owners).tolist() == [smallest[passage] for passage, _ in passages]
