@@ -6,9 +6,14 @@ the windows run over those small per-company aggregates, never over raw rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Companies whose returns are compared together with those of as many others.
+COMPARED_TOGETHER = 256
+
 
 def avg_close_per_company(prices: DataFrame) -> DataFrame:
     """``(name, avg_close, days_cnt)`` over non-null closes, highest mean first."""
@@ -143,7 +148,98 @@ def price_drawdown(bars: DataFrame) -> DataFrame:
     ).orderBy("name")
 
 
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """``(name, date, change)``: natural logarithm of each close over the company's close before it.
+
+    Closes that are null, not finite or not above zero are ignored; of several on a date the highest counts.
+    """
+    usable = (F.col("close") > 0) & (F.col("close") < float("inf"))  # NaN is above every number
+    days = prices.where(usable).groupBy("name", "date").agg(F.max("close").alias("close"))
+    before = F.lag("close").over(Window.partitionBy("name").orderBy("date"))
+    return days.select("name", "date", F.log(F.col("close") / before).alias("change")).where("change IS NOT NULL")
+
+
+def price_co_movement(prices: DataFrame, min_days: int = 100, together: int = COMPARED_TOGETHER) -> DataFrame:
+    """``(name_1, name_2, days_cnt, correlation)``: how closely the daily returns of each two companies move together.
+
+    The Pearson correlation over the dates on which both have returns, for pairs with at least ``min_days`` of them;
+    pairs in which one company's returns are all equal on these dates have none. Companies are dealt into blocks of
+    about ``together``, and each two blocks are compared in one step by products of their (company x date) matrices,
+    so no row is made for a pair's single dates.
+    """
+    series = daily_returns(prices).groupBy("name").agg(F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "change"))).alias("days"))
+    series = series.select("name", F.col("days.day").alias("day"), F.col("days.change").alias("change"))
+    blocks = 1 + prices.select("name").distinct().count() // together
+    block = F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int")
+    # A block meets itself and each other block once: under the pair (lower, higher).
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    dealt = series.withColumn("block", block).withColumn("other", F.explode(others))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        in_low = (rows["block"] == key[0]).to_numpy()
+        return _correlations(rows[in_low], rows[~in_low] if key[0] != key[1] else rows[in_low], key[0] == key[1], min_days)
+
+    return dealt.groupBy("low", "high").applyInPandas(compare, "name_1 string, name_2 string, days_cnt long, correlation double").orderBy("name_1", "name_2")
+
+
+def _correlations(left: pd.DataFrame, right: pd.DataFrame, same: bool, min_days: int) -> pd.DataFrame:
+    """Correlations between the series of two blocks, or between those of one."""
+    days = np.unique(np.concatenate([*left["day"], *right["day"], np.empty(0, dtype=np.int64)]))
+
+    def matrices(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Changes less their mean, zero where there is none; and where there is one."""
+        change, there = np.zeros((len(rows), len(days))), np.zeros((len(rows), len(days)))
+        for n, (day, value) in enumerate(zip(rows["day"], rows["change"])):
+            at = np.searchsorted(days, day)
+            change[n, at], there[n, at] = value - np.mean(value), 1
+        return change, there
+
+    (x, has_x), (y, has_y) = matrices(left), matrices(right)
+    count = has_x @ has_y.T
+    sum_x, sum_y, per_day = x @ has_y.T, has_x @ y.T, np.maximum(count, 1)
+    square_x, square_y = x**2 @ has_y.T, has_x @ (y**2).T
+    spread_x, spread_y = square_x - sum_x**2 / per_day, square_y - sum_y**2 / per_day
+    wanted = count >= min_days
+    if same:
+        wanted &= np.triu(np.ones_like(wanted), 1)
+    # Where little is left of the squares, rounding may hide that all returns are equal: these pairs are done one by one.
+    close = wanted & ((spread_x <= 1e-6 * square_x) | (spread_y <= 1e-6 * square_y))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = (x @ y.T - sum_x * sum_y / per_day) / np.sqrt(spread_x * spread_y)
+    for a, b in zip(*np.nonzero(close)):
+        found[a, b] = _correlation(left.iloc[a], right.iloc[b])
+    a, b = np.nonzero(wanted & ~np.isnan(found))
+    names_a, names_b = left["name"].to_numpy()[a], right["name"].to_numpy()[b]
+    swapped = np.array([p.encode() > q.encode() for p, q in zip(names_a, names_b)], dtype=bool)
+    return pd.DataFrame({
+        "name_1": np.where(swapped, names_b, names_a), "name_2": np.where(swapped, names_a, names_b),
+        "days_cnt": count[a, b].astype(np.int64), "correlation": np.clip(found[a, b], -1, 1),
+    })
+
+
+def _correlation(one: pd.Series, other: pd.Series) -> float:
+    """Correlation of two series over their common days, NaN if either has equal values only."""
+    _, at_one, at_other = np.intersect1d(one["day"], other["day"], return_indices=True)
+    x, y = np.asarray(one["change"])[at_one], np.asarray(other["change"])[at_other]
+    if np.ptp(x) == 0 or np.ptp(y) == 0:
+        return float("nan")
+    x, y = x - x.mean(), y - y.mean()
+    return float(x @ y / np.sqrt((x @ x) * (y @ y)))
+
+
 # Reference SQL (DuckDB) over the view price_bars.
+PRICE_CO_MOVEMENT_SQL = """
+WITH days AS (
+  SELECT name, date, max(close) AS close FROM price_bars WHERE isfinite(close) AND close > 0 GROUP BY ALL
+), changes AS (
+  SELECT name, date, ln(close / lag(close) OVER (PARTITION BY name ORDER BY date)) AS change FROM days
+), returns AS (SELECT * FROM changes WHERE change IS NOT NULL)
+SELECT a.name AS name_1, b.name AS name_2, count(*)::BIGINT AS days_cnt, corr(a.change, b.change) AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND a.name < b.name GROUP BY ALL
+HAVING count(*) >= 100 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change) ORDER BY name_1, name_2
+"""
+
 AVG_CLOSE_PER_COMPANY_SQL = """
 SELECT name, avg(close) AS avg_close, count(*)::BIGINT AS days_cnt
 FROM price_bars WHERE close IS NOT NULL GROUP BY name ORDER BY avg_close DESC, name

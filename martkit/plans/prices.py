@@ -73,3 +73,8 @@ def monthly_summary_with_avg_job(spark: SparkSession, tables_dir: str, database:
 def price_drawdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's deepest fall from an earlier high close, and when the price recovered."""
     return P.price_drawdown(read_table(spark, tables_dir, "price_bars"))
+
+
+def price_co_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily returns of each two companies move together."""
+    return P.price_co_movement(read_table(spark, tables_dir, "price_bars"))
