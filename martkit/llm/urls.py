@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ SAMPLE_URLS = 20_000
 #: So many addresses of each verdict are in it at least, or all if there are fewer.
 LEAST_OF_VERDICT = 1_000
 TREES, DEPTH = 15, 3
-#: Labelled addresses of a suffix count as this many more with an even share of blocked ones.
-SUFFIX_PRIOR = 10
+#: Suffixes of fewer than one in ``2 ** RAREST`` sites count as equally rare, so at most that many are told apart.
+RAREST = 12
+#: An address is blocked from the score on at which so large a share of sample addresses, unseen by the model, were rightly blocked.
+LEAST_PRECISION = 0.85
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -51,14 +54,42 @@ def with_features(pages: DataFrame) -> DataFrame:
     })
 
 
-FEATURES = ["url_chars", "host_chars", "host_parts", "depth", "digit_share", "hyphens", "parameters", "entropy", "suffix_blocked"]
+FEATURES = ["url_chars", "host_chars", "host_parts", "depth", "digit_share", "hyphens", "parameters", "entropy", "suffix_chars", "suffix_rarity"]
+
+
+def suffix_rarity(hosts: DataFrame) -> DataFrame:
+    """``(suffix, suffix_rarity)``: how many times the sites of a suffix must be doubled to make up all sites of ``hosts``.
+
+    A site is the last two parts of a host. The figure is a whole number, the same for suffixes of like spread, and says
+    nothing of verdicts, so the model can't learn a suffix's verdict by heart. Suffixes of ``RAREST`` and more are left out.
+    """
+    sites = hosts.select(F.regexp_extract("host", r"([^.]*)$", 1).alias("suffix"), F.regexp_extract("host", r"([^.]*[.]?[^.]*)$", 1).alias("site")).distinct()
+    counts = stored(hosts.sparkSession, sites.groupBy("suffix").count(), "suffixes")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    doublings = F.floor(F.log2(F.lit(total) / F.col("count"))).cast("double")
+    return counts.select("suffix", doublings.alias("suffix_rarity")).where(F.col("suffix_rarity") < RAREST)
+
+
+def blocking_score(judged: DataFrame) -> float:
+    """The lowest score from which on ``LEAST_PRECISION`` of the addresses in ``(score, label)`` are blocked ones; above 1 if there is none.
+
+    One more address that isn't is added, so that a handful of them proves nothing.
+    """
+    found, blocked, count = 2.0, 0, 0
+    scores = judged.groupBy("score").agg(F.sum("label").alias("blocked"), F.count("*").alias("count")).collect()  # no more than the sample
+    for row in sorted(scores, reverse=True):
+        blocked, count = blocked + row.blocked, count + row["count"]
+        if blocked >= LEAST_PRECISION * (count + 1):
+            found = row.score
+    return found
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
     """``(id, host, path, rule, verdict)`` per row: the rule's verdict where one fits, else that of the model.
 
     The model is a set of gradient-boosted trees over features of the address. It learns from a sample of about
-    ``SAMPLE_URLS`` distinct addresses that the rules judge; if these all have one verdict, all others are allowed.
+    ``SAMPLE_URLS`` distinct addresses that the rules judge. Halves of the sample are judged by a model of the other
+    half first, which shows from what score on blocking is right; if the addresses don't tell, all others are allowed.
     Null addresses have an empty host and path and are judged by the model like any other.
     """
     host, path = host_and_path(F.col(url_column))
@@ -73,14 +104,23 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str,
         chosen = chosen.union(drawn(judged.where(F.col("listed") == verdict), LEAST_OF_VERDICT))
     sample = with_features(chosen.distinct().orderBy(F.xxhash64("url"), "url")).withColumn("label", (F.col("listed") == "block").cast("double"))
     sample = stored(spark, sample.coalesce(1), "labelled-urls")
-    known = sample.groupBy("suffix").agg(((F.sum("label") + SUFFIX_PRIOR / 2) / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_blocked"))
-    encoded = lambda data: data.join(F.broadcast(known), "suffix", "left").fillna(0.5, ["suffix_blocked"])  # at most a row for each address of the sample
     if sample.select("label").distinct().count() < 2:
         return _result(rows.withColumn("guess", F.lit("allow")), id_column)
+    known = suffix_rarity(rows)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(assembler.transform(encoded(sample)).select("features", "label"))
-    found = model.transform(assembler.transform(encoded(with_features(rows))))
-    return _result(found.withColumn("guess", F.when(F.col("prediction") == 1, "block").otherwise("allow")), id_column)
+
+    def encoded(data: DataFrame) -> DataFrame:
+        found = data.join(F.broadcast(known), "suffix", "left").fillna(RAREST, ["suffix_rarity"])  # at most 2 ** RAREST rows
+        return assembler.transform(found.withColumn("suffix_chars", F.length("suffix").cast("double")))
+
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1)
+    scored = lambda model, data: model.transform(data).withColumn("score", vector_to_array("probability")[1])
+    labelled = encoded(sample).select("features", "label", F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2)).alias("half")).cache()
+    halves = [scored(trees.fit(labelled.where(F.col("half") != half)), labelled.where(F.col("half") == half)).select("score", "label") for half in (0, 1)]
+    least = blocking_score(halves[0].union(halves[1]))
+    model = trees.fit(labelled)
+    labelled.unpersist()
+    return _result(scored(model, encoded(with_features(rows))).withColumn("guess", F.when(F.col("score") >= least, "block").otherwise("allow")), id_column)
 
 
 def _result(rows: DataFrame, id_column: str) -> DataFrame:
