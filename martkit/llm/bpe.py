@@ -8,6 +8,7 @@ neighbours at once; only words with a wrong border go through the merges one by
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import re
@@ -29,6 +30,8 @@ from martkit.llm._common import read_table
 NEVER = np.iinfo(np.int64).max
 #: Distinct pieces of text whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 800_000
+#: Letters of a word from which on its merges are found through a heap, which gives the same tokens.
+LONG_WORD = 200
 _KEPT_FOR_JOB: dict[str, Any] = {}
 
 
@@ -138,6 +141,8 @@ class WordPieceMerger:
     def _merge(self, word: str) -> list[int]:
         """Apply the merges one by one, the earliest in the list and then the leftmost first."""
         parts = [*word[:-1], word[-1] + self.end] if word else []
+        if len(parts) > LONG_WORD:
+            return self._merge_from_heap(parts)
         ranks = [self.ranks.get(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks and (rank := min(ranks)) < NEVER:
             at = ranks.index(rank)
@@ -149,6 +154,26 @@ class WordPieceMerger:
                 ranks[at] = self.ranks.get((parts[at], parts[at + 1]), NEVER)
         return [self.ids[part] for part in parts if part in self.ids]
 
+    def _merge_from_heap(self, parts: list[str]) -> list[int]:
+        """The same merges in the same order, in time that grows hardly faster than the word."""
+        size = len(parts)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:])) if (rank := self.ranks.get(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            other = after[at]
+            if other >= size or self.ranks.get((parts[at], parts[other])) != rank:
+                continue  # one of the two has been merged since
+            parts[at], parts[other] = parts[at] + parts[other], ""
+            after[at] = after[other]
+            if after[at] < size:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < size and (rank := self.ranks.get((parts[left], parts[right]))) is not None:
+                    heapq.heappush(heap, (rank, left))
+        return [self.ids[part] for part in parts if part in self.ids]
+
 
 class TextCodec:
     """Encodes and decodes whole texts as the tokenizer file says, remembering the pieces between spaces.

@@ -46,6 +46,12 @@ def test_border_check_agrees_with_merging():
     assert merger.encode(words) == [merger._merge(word) for word in words]
 
 
+def test_very_long_words():
+    tokenizer, codec, rng = Tokenizer.from_file(PATH), bpe.TextCodec(bpe.tokenizer_definition(PATH)), random.Random(7)
+    words = ["".join(rng.choices("aaabnthe", k=n)) for n in (199, 200, 201, 202, 5000, 300_000)] + ["a" * 1001, "ab" * 700 + "é"]
+    assert list(codec.encode(words)) == [expected(tokenizer, word) for word in words]
+
+
 def test_digests_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, None, 5), (None, "Some words", 1), (2, "", 0), (3, "long " * 300_000, 2)], "doc_id long, text string, n_tokens long")
     tokenizer, digest = Tokenizer.from_file(PATH), lambda t: hashlib.sha256(t.encode()).hexdigest()
