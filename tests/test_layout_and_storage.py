@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import layout, storage
+from martkit.session import session_conf
 from martkit.sources.tables import append_rows, materialize_mart, overwrite_table
 
 PERSON_SCHEMA = "id decimal(20,0), region string, date_birth date, gender smallint, is_marital smallint, dt_create timestamp"
@@ -34,6 +35,24 @@ def _files(path):
     return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
 
 
+def _most_tasks(spark, group, action):
+    """The number of tasks in the largest stage of what ``action`` runs."""
+    spark.sparkContext.setJobGroup(group, group)
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.fixture()
+def small_files(spark, scratch):
+    """Sixty-four files of a few rows each, in one month."""
+    path = os.path.join(scratch, "small")
+    spark.range(640).withColumn("month", F.lit(202512)).repartition(64).write.partitionBy("month").parquet(path)
+    return path
+
+
 def _same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -225,3 +244,10 @@ def test_skipping_estimate_compares_numbers_as_numbers(spark, scratch):
     # as text, '9' would sort above '1049' and the narrow range would match nothing
     assert est.nine == brute(9, 9) > 0
     assert est.wide == brute(150, 1049) >= 900
+
+
+def test_tasks_of_a_compaction_read_many_small_files_each(spark, scratch, small_files):
+    out = os.path.join(scratch, "merged")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        assert _most_tasks(spark, "compaction", lambda: layout.compact_table(spark, small_files, out, ("id",))) <= 64 / 6
+    assert _same_rows(spark.read.parquet(out), spark.read.parquet(small_files))
