@@ -251,3 +251,10 @@ def test_tasks_of_a_compaction_read_many_small_files_each(spark, scratch, small_
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
         assert _most_tasks(spark, "compaction", lambda: layout.compact_table(spark, small_files, out, ("id",))) <= 64 / 6
     assert _same_rows(spark.read.parquet(out), spark.read.parquet(small_files))
+
+
+def test_churn_report_lists_many_small_files_per_task(spark, small_files):
+    files = storage.list_data_files(spark, {"t": small_files})
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        assert _most_tasks(spark, "churn", lambda: storage.file_churn_report(files, files.limit(0)).collect()) <= 8
+    assert tuple(storage.file_churn_report(files, files.limit(0)).first()) == ("t", 0, 64)
